@@ -1,0 +1,295 @@
+"""Batched Lloyd k-means: many restarts and many k in one Spark pass per step.
+
+Choosing k needs a fit for every k in a range, and every fit needs several
+restarts; run one by one that is ~90 separate models with dozens of Spark
+jobs each.  Here every (k, restart) configuration advances together:
+
+* each step is one ``mapInPandas`` pass over the cached scaled features: a
+  task assigns its customers to the nearest centre of every configuration
+  (NumPy over an Arrow batch) and emits per-(configuration, cluster)
+  partial sums, counts and costs;
+* one group-by combines the partials (at most sum-of-k rows), and the new
+  centres are their means;
+* a configuration stops when no centre moves (relative 1e-12), so its
+  centres are the means of the customers nearest to them.
+
+Initial centres are k-means++ seeds drawn from a bounded, hash-chosen
+sample of customers.  The centre table is bounded by the configurations
+(sum of k times the feature count), so shipping it with each task is cheap.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass, field
+
+import numpy as np
+import pandas as pd
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from orderlens.workers import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+SEED_SAMPLE = 20_000
+
+
+@dataclass
+class Config:
+    """One k-means run: its k, restart number, centres and status."""
+
+    cid: int
+    k: int
+    restart: int
+    centers: np.ndarray
+    cost: float = float("inf")
+    sizes: np.ndarray | None = None
+    done: bool = False
+    steps: int = 0
+    history: list = field(default_factory=list)
+
+
+def nearest(x: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Index of the nearest centre (lowest on a tie) and the squared distance."""
+    d2 = np.zeros((x.shape[0], centers.shape[0]))
+    for j in range(x.shape[1]):
+        diff = x[:, j : j + 1] - centers[None, :, j]
+        d2 += diff * diff
+    idx = np.argmin(d2, axis=1)
+    return idx, d2[np.arange(x.shape[0]), idx]
+
+
+def kmeans_pp(sample: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """k-means++ seeding over a bounded sample."""
+    n = sample.shape[0]
+    centers = [sample[rng.integers(n)]]
+    d2 = ((sample - centers[0]) ** 2).sum(axis=1)
+    for _ in range(1, k):
+        total = d2.sum()
+        if total <= 0:
+            centers.append(sample[rng.integers(n)])
+        else:
+            centers.append(sample[rng.choice(n, p=d2 / total)])
+        d2 = np.minimum(d2, ((sample - centers[-1]) ** 2).sum(axis=1))
+    return np.array(centers, dtype=np.float64)
+
+
+def seed_sample(scaled: DataFrame, zc: Sequence[str], seed: int, size: int = SEED_SAMPLE) -> np.ndarray:
+    """Up to ``size`` customers chosen by a hash of their id (a distributed top-k)."""
+    rows = (
+        scaled.orderBy(F.xxhash64(F.lit(seed), F.col("customer_id")), "customer_id")
+        .limit(size)
+        .select(*zc)
+        .collect()
+    )
+    return np.array([[float(r[c]) for c in zc] for r in rows], dtype=np.float64).reshape(len(rows), len(zc))
+
+
+_STEP_SCHEMA_FIELDS = [
+    T.StructField("cid", T.IntegerType()),
+    T.StructField("cluster", T.IntegerType()),
+    T.StructField("members", T.LongType()),
+    T.StructField("cost", T.DoubleType()),
+]
+
+
+def _step_schema(dims: int) -> T.StructType:
+    return T.StructType(_STEP_SCHEMA_FIELDS + [T.StructField(f"s{j}", T.DoubleType()) for j in range(dims)])
+
+
+def _step_fn(active: list[tuple[int, np.ndarray]], zc: list[str]):
+    dims = len(zc)
+
+    def run(batches):
+        acc = {cid: (np.zeros((c.shape[0], dims)), np.zeros(c.shape[0], dtype=np.int64), np.zeros(c.shape[0]))
+               for cid, c in active}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = pdf[zc].to_numpy(dtype=np.float64)
+            for cid, centers in active:
+                idx, d2 = nearest(x, centers)
+                sums, counts, costs = acc[cid]
+                np.add.at(sums, idx, x)
+                counts += np.bincount(idx, minlength=centers.shape[0])
+                costs += np.bincount(idx, weights=d2, minlength=centers.shape[0])
+        for cid, (sums, counts, costs) in acc.items():
+            k = len(counts)
+            frame = {
+                "cid": np.full(k, cid, dtype=np.int32),
+                "cluster": np.arange(k, dtype=np.int32),
+                "members": counts,
+                "cost": costs,
+            }
+            for j in range(dims):
+                frame[f"s{j}"] = sums[:, j]
+            yield pd.DataFrame(frame)
+
+    return run
+
+
+def lloyd(scaled: DataFrame, configs: list[Config], max_steps: int = 300, tol: float = 1e-12) -> list[Config]:
+    """Advance every configuration with Lloyd steps until its centres stop moving."""
+    zc = [c for c in scaled.columns if c.startswith("z_")]
+    data = scaled.select(*zc)
+    schema = _step_schema(len(zc))
+    by_id = {c.cid: c for c in configs}
+    for _ in range(max_steps):
+        active = [(c.cid, c.centers) for c in configs if not c.done]
+        if not active:
+            break
+        rows = (
+            data.mapInPandas(_step_fn(active, zc), schema)
+            .groupBy("cid", "cluster")
+            .agg(F.sum("members").alias("members"), F.sum("cost").alias("cost"),
+                 *[F.sum(f"s{j}").alias(f"s{j}") for j in range(len(zc))])
+            .collect()
+        )
+        grouped: dict[int, list] = {}
+        for r in rows:
+            grouped.setdefault(r["cid"], []).append(r)
+        for cid, _ in active:
+            cfg = by_id[cid]
+            new = cfg.centers.copy()
+            sizes = np.zeros(cfg.k, dtype=np.int64)
+            cost = 0.0
+            for r in grouped.get(cid, []):
+                sizes[r["cluster"]] = r["members"]
+                cost += r["cost"]
+                if r["members"] > 0:
+                    new[r["cluster"]] = [r[f"s{j}"] / r["members"] for j in range(len(zc))]
+            cfg.cost, cfg.sizes, cfg.steps = cost, sizes, cfg.steps + 1
+            moved = np.abs(new - cfg.centers) > tol * np.maximum(1.0, np.abs(cfg.centers))
+            cfg.centers = new
+            if not moved.any():
+                cfg.done = True
+    return configs
+
+
+def fit_many(
+    scaled: DataFrame,
+    ks: Sequence[int],
+    restarts: int = 10,
+    seed: int = 42,
+    max_steps: int = 300,
+) -> dict[int, Config]:
+    """Best of ``restarts`` Lloyd runs (lowest inertia) for every k in ``ks``."""
+    zc = [c for c in scaled.columns if c.startswith("z_")]
+    owned = not scaled.is_cached
+    cached = scaled.persist(StorageLevel.MEMORY_AND_DISK) if owned else scaled
+    try:
+        sample = seed_sample(cached, zc, seed)
+        distinct = len({tuple(r) for r in sample.tolist()})
+        configs, cid = [], 0
+        for k in ks:
+            if k > distinct:
+                continue
+            for r in range(restarts):
+                rng = np.random.default_rng([seed, k, r])
+                configs.append(Config(cid, k, r, kmeans_pp(sample, k, rng)))
+                cid += 1
+        lloyd(cached, configs, max_steps)
+    finally:
+        if owned:
+            cached.unpersist()
+    best: dict[int, Config] = {}
+    for c in configs:
+        if c.k not in best or (c.cost, c.restart) < (best[c.k].cost, best[c.k].restart):
+            best[c.k] = c
+    return best
+
+
+# --- silhouette of several clusterings in one pass -----------------------------
+
+_SIL_SCHEMA = T.StructType(
+    [
+        T.StructField("cid", T.IntegerType()),
+        T.StructField("anchor", T.IntegerType()),
+        T.StructField("cluster", T.IntegerType()),
+        T.StructField("dist_sum", T.DoubleType()),
+        T.StructField("members", T.LongType()),
+    ]
+)
+
+
+def _silhouette_fn(anchor_x: np.ndarray, clusterings: list[tuple[int, np.ndarray]], zc: list[str], block: int = 512):
+    m = anchor_x.shape[0]
+
+    def run(batches):
+        acc = {cid: (np.zeros((m, c.shape[0])), np.zeros(c.shape[0], dtype=np.int64)) for cid, c in clusterings}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = pdf[zc].to_numpy(dtype=np.float64)
+            labels = {cid: nearest(x, c)[0] for cid, c in clusterings}
+            for s in range(0, x.shape[0], block):
+                xb = x[s : s + block]
+                d = np.zeros((m, xb.shape[0]))
+                for j in range(x.shape[1]):
+                    diff = anchor_x[:, j : j + 1] - xb[None, :, j]
+                    d += diff * diff
+                d = np.sqrt(d)
+                for cid, centers in clusterings:
+                    lab = labels[cid][s : s + block]
+                    sums, counts = acc[cid]
+                    for c in range(centers.shape[0]):
+                        hit = lab == c
+                        if hit.any():
+                            sums[:, c] += d[:, hit].sum(axis=1)
+                            counts[c] += int(hit.sum())
+        for cid, (sums, counts) in acc.items():
+            k = len(counts)
+            yield pd.DataFrame(
+                {
+                    "cid": np.full(m * k, cid, dtype=np.int32),
+                    "anchor": np.repeat(np.arange(m, dtype=np.int32), k),
+                    "cluster": np.tile(np.arange(k, dtype=np.int32), m),
+                    "dist_sum": sums.reshape(-1),
+                    "members": np.tile(counts, m),
+                }
+            )
+
+    return run
+
+
+def silhouettes(
+    scaled: DataFrame, clusterings: dict[int, np.ndarray], anchors: int = 2000, seed: int = 17
+) -> dict[int, float | None]:
+    """Mean silhouette of several centre sets at once, scored on hash-chosen anchors.
+
+    Each anchor is scored exactly against every customer; customers belong
+    to the nearest centre of each set.  Returns centre-set id -> silhouette.
+    """
+    zc = [c for c in scaled.columns if c.startswith("z_")]
+    anchor_x = seed_sample(scaled, zc, seed, anchors)
+    items = list(clusterings.items())
+    rows = (
+        scaled.select(*zc)
+        .mapInPandas(_silhouette_fn(anchor_x, items, zc), _SIL_SCHEMA)
+        .groupBy("cid", "anchor", "cluster")
+        .agg(F.sum("dist_sum").alias("dist_sum"), F.sum("members").alias("members"))
+    )
+    own = {cid: nearest(anchor_x, centers)[0] for cid, centers in items}
+    own_rows = [(cid, a, int(c)) for cid, labels in own.items() for a, c in enumerate(labels)]
+    spark = scaled.sparkSession
+    own_df = spark.createDataFrame(own_rows, "cid int, anchor int, own int")
+    joined = rows.join(F.broadcast(own_df), ["cid", "anchor"])
+    is_own = F.col("cluster") == F.col("own")
+    per = joined.groupBy("cid", "anchor").agg(
+        F.max(F.when(is_own, F.col("members"))).alias("own_n"),
+        F.max(F.when(is_own, F.col("dist_sum"))).alias("own_sum"),
+        F.min(F.when(~is_own & (F.col("members") > 0), F.col("dist_sum") / F.col("members"))).alias("b"),
+        F.count_if(F.col("members") > 0).alias("nonempty"),
+    )
+    a = F.col("own_sum") / (F.col("own_n") - 1)
+    b = F.col("b")
+    score = (
+        F.when((F.col("own_n") <= 1) | b.isNull(), F.lit(0.0))
+        .when((a == 0) & (b == 0), F.lit(0.0))
+        .otherwise((b - a) / F.greatest(a, b))
+    )
+    res = per.groupBy("cid").agg(F.avg(score).alias("s"), F.max("nonempty").alias("k")).collect()
+    return {r["cid"]: (r["s"] if r["k"] and r["k"] >= 2 else None) for r in res}
