@@ -7,6 +7,7 @@ from orderlens.functions.numeric import (
     exact_avg,
     exact_sum,
     round2,
+    round2_sum,
     safe_div,
 )
 from orderlens.functions.calendar import month_abbrev, MONTH_ABBREVIATIONS
@@ -21,6 +22,7 @@ __all__ = [
     "exact_avg",
     "exact_sum",
     "round2",
+    "round2_sum",
     "safe_div",
     "month_abbrev",
     "MONTH_ABBREVIATIONS",

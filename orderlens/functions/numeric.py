@@ -20,12 +20,22 @@ def exact_sum(c: Column) -> Column:
 
 
 def exact_avg(c: Column) -> Column:
-    """Order-independent mean as a decimal (null when there are no values)."""
-    return F.avg(c.cast(DECIMAL_TYPE))
+    """Order-independent mean as a double: the exact decimal sum, as a double,
+    divided by the count (null when there are no values)."""
+    return F.try_divide(F.sum(c.cast(DECIMAL_TYPE)).cast("double"), F.count(c).cast("double"))
 
 
 def round2(c: Column) -> Column:
-    """Round a decimal or double to two places half-to-even, as a double."""
+    """Round to two places half-to-even, as a double.
+
+    The value scaled by 100 goes to the nearest integer, ties to even (the
+    usual floating-point convention); use ``round2_sum`` for exact sums.
+    """
+    return F.rint(c.cast("double") * 100) / 100
+
+
+def round2_sum(c: Column) -> Column:
+    """Round an exact decimal sum to two places half-to-even, as a double."""
     return F.bround(c.cast(DECIMAL_TYPE), 2).cast("double")
 
 

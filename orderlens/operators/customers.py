@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions import exact_avg, exact_sum, round2
+from orderlens.functions import exact_avg, exact_sum, round2, round2_sum
 from orderlens.operators.common import top_n
 
 # Weights of the customer value score: total sales, total profit, frequency.
@@ -42,11 +42,11 @@ def _rfm_aggs() -> list[Column]:
     return [
         F.count("order_date").alias("frequency"),
         F.max("order_date").alias("last_order_date"),
-        round2(F.coalesce(exact_sum(F.col("sales")), F.lit(0))).alias("total_sales"),
+        round2_sum(F.coalesce(exact_sum(F.col("sales")), F.lit(0))).alias("total_sales"),
         round2(exact_avg(F.col("sales"))).alias("avg_sales"),
-        round2(F.coalesce(exact_sum(F.col("profit")), F.lit(0))).alias("total_profit"),
+        round2_sum(F.coalesce(exact_sum(F.col("profit")), F.lit(0))).alias("total_profit"),
         round2(exact_avg(F.col("profit"))).alias("avg_profit"),
-        round2(F.coalesce(exact_sum(F.col("quantity")), F.lit(0))).alias("total_quantity"),
+        round2_sum(F.coalesce(exact_sum(F.col("quantity")), F.lit(0))).alias("total_quantity"),
         round2(exact_avg(F.col("quantity"))).alias("avg_quantity"),
         round2(exact_avg(F.col("discount"))).alias("avg_discount"),
         round2(exact_avg(F.col("profit_margin"))).alias("avg_profit_margin"),

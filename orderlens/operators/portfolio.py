@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions import exact_avg, exact_sum, month_abbrev, round2, safe_div
+from orderlens.functions import exact_avg, exact_sum, month_abbrev, round2, round2_sum, safe_div
 from orderlens.operators.common import not_null, rank_groups
 
 # Weights of the product performance score: sales, profit, margin, line count.
@@ -38,12 +38,12 @@ def product_metrics(tx: DataFrame) -> DataFrame:
         tx.where(not_null("category", "sub_category"))
         .groupBy("category", "sub_category")
         .agg(
-            round2(F.coalesce(exact_sum(F.col("sales")), F.lit(0))).alias("total_sales"),
+            round2_sum(F.coalesce(exact_sum(F.col("sales")), F.lit(0))).alias("total_sales"),
             round2(exact_avg(F.col("sales"))).alias("avg_sales"),
             F.count(F.lit(1)).cast("bigint").alias("order_count"),
-            round2(F.coalesce(exact_sum(F.col("profit")), F.lit(0))).alias("total_profit"),
+            round2_sum(F.coalesce(exact_sum(F.col("profit")), F.lit(0))).alias("total_profit"),
             round2(exact_avg(F.col("profit"))).alias("avg_profit"),
-            round2(F.coalesce(exact_sum(F.col("quantity")), F.lit(0))).alias("total_quantity"),
+            round2_sum(F.coalesce(exact_sum(F.col("quantity")), F.lit(0))).alias("total_quantity"),
             round2(exact_avg(F.col("discount"))).alias("avg_discount"),
             round2(exact_avg(F.col("profit_margin"))).alias("avg_profit_margin"),
         )
@@ -87,9 +87,9 @@ def regional_performance(tx: DataFrame) -> DataFrame:
         tx.where(not_null("region", "state"))
         .groupBy("region", "state")
         .agg(
-            round2(F.coalesce(exact_sum(F.col("sales")), F.lit(0))).alias("total_sales"),
+            round2_sum(F.coalesce(exact_sum(F.col("sales")), F.lit(0))).alias("total_sales"),
             round2(exact_avg(F.col("sales"))).alias("avg_sales"),
-            round2(F.coalesce(exact_sum(F.col("profit")), F.lit(0))).alias("total_profit"),
+            round2_sum(F.coalesce(exact_sum(F.col("profit")), F.lit(0))).alias("total_profit"),
             round2(exact_avg(F.col("profit"))).alias("avg_profit"),
             F.count_distinct("customer_id").cast("bigint").alias("unique_customers"),
             F.count_distinct("order_id").cast("bigint").alias("total_orders"),
@@ -110,8 +110,8 @@ def monthly_totals(tx: DataFrame) -> DataFrame:
         tx.where(F.col("order_date").isNotNull())
         .groupBy("order_year", "order_month")
         .agg(
-            round2(F.coalesce(exact_sum(F.col("sales")), F.lit(0))).alias("monthly_sales"),
-            round2(F.coalesce(exact_sum(F.col("profit")), F.lit(0))).alias("monthly_profit"),
+            round2_sum(F.coalesce(exact_sum(F.col("sales")), F.lit(0))).alias("monthly_sales"),
+            round2_sum(F.coalesce(exact_sum(F.col("profit")), F.lit(0))).alias("monthly_profit"),
             F.count_distinct("order_id").cast("bigint").alias("monthly_orders"),
             F.count_distinct("customer_id").cast("bigint").alias("monthly_customers"),
         )

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions import exact_avg, exact_sum, round2, safe_div
+from orderlens.functions import exact_avg, exact_sum, round2, round2_sum, safe_div
 from orderlens.operators.clustering import CLUSTER_FEATURES
 from orderlens.operators.common import not_null, rank_groups
 from orderlens.operators.quantiles import exact_quantiles
@@ -93,7 +93,7 @@ def segment_summary(seg: DataFrame) -> DataFrame:
         return round2(exact_avg(F.col(c)))
 
     def tot(c):
-        return round2(F.coalesce(exact_sum(F.col(c)), F.lit(0)))
+        return round2_sum(F.coalesce(exact_sum(F.col(c)), F.lit(0)))
 
     return seg.where(not_null("segment_name")).groupBy("segment_name").agg(
         F.count(F.lit(1)).cast("bigint").alias("customer_count"),

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from orderlens.functions import is_missing, null_if_missing, parse_decimal, parse_timestamp, round2
+from orderlens.functions import is_missing, null_if_missing, parse_decimal, parse_timestamp, round2, round2_sum
 
 
 def test_missing_markers(spark):
@@ -55,7 +55,13 @@ def test_parse_decimal_accepts_plain_numbers_only(spark):
     assert got == [e for _, e in cases]
 
 
-def test_round2_is_half_even_on_exact_decimals(spark):
+def test_round2_is_half_even_on_scaled_doubles(spark):
     df = spark.createDataFrame([(0.125,), (0.135,), (2.675,), (-1.005,), (None,)], "x double")
     got = [r[0] for r in df.select(round2(F.col("x"))).collect()]
     assert got == [0.12, 0.14, 2.68, -1.0, None]
+
+
+def test_round2_sum_is_half_even_on_exact_decimals(spark):
+    df = spark.createDataFrame([("12.345",), ("12.355",), ("-0.125",)], "x string")
+    got = [r[0] for r in df.select(round2_sum(F.col("x").cast("decimal(38,10)"))).collect()]
+    assert got == [12.34, 12.36, -0.12]
