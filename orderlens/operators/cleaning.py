@@ -183,16 +183,18 @@ def clean_lines(
     raw: DataFrame,
     k: float = 1.5,
     approximate: bool = False,
-    count_input: bool = True,
+    input_rows: int | None = None,
 ) -> CleanResult:
     """Steps 1-7 plus calendar fields and margin.
 
     The de-duplicated, typed lines are cached once because the two fences
     and the final filter all scan them; stage row counts fall out of the
-    same scans.
+    same scans.  ``input_rows`` may carry the input size when the caller
+    knows it cheaply (a Parquet row count is metadata only).
     """
     staged = typed_unique_lines(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    return _fence_and_finish(raw if count_input else None, staged, k, approximate)
+    rows = input_rows if input_rows is not None else raw.count()
+    return _fence_and_finish(rows, staged, k, approximate)
 
 
 def clean_typed_lines(lines: DataFrame, k: float = 1.5, approximate: bool = False) -> CleanResult:
@@ -220,13 +222,13 @@ def chained_fences(
     return sales_fence, profit_fence, kept, s_stats
 
 
-def _fence_and_finish(raw, staged, k, approximate) -> CleanResult:
+def _fence_and_finish(input_rows, staged, k, approximate) -> CleanResult:
     # One aggregate gives the stage-2 and stage-3 sizes and the sales stats.
     sales_fence, profit_fence, kept, s_stats = chained_fences(
         staged, k, approximate, F.sum("copies").alias("lines")
     )
     stage_rows = [
-        raw.count() if raw is not None else None,
+        input_rows,
         int(s_stats["lines"] or 0),
         s_stats["rows"],
         profit_fence.rows_in,

@@ -223,7 +223,7 @@ def _collect_anchors(df: DataFrame, zc: list[str]) -> list:
 
 
 def silhouette(
-    assigned: DataFrame, anchors: int | None = None, block_size: int = 2000, seed: int = 17
+    assigned: DataFrame, anchors: int | None = None, block_size: int = 5000, seed: int = 17
 ) -> DataFrame:
     """Mean Euclidean silhouette of a clustering.
 

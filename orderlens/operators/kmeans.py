@@ -131,23 +131,38 @@ def _step_fn(active: list[tuple[int, np.ndarray]], zc: list[str]):
     return run
 
 
+# Partial rows (tasks x centres) up to which a step is summed on the driver
+# straight from the tasks; above it a group-by combines them first.
+DIRECT_PARTIALS = 200_000
+
+
+def _combine_partials(partials: DataFrame, dims: int, tasks: int, centres: int) -> list:
+    """Per (configuration, cluster) totals of the task partials."""
+    sums = [F.sum(f"s{j}").alias(f"s{j}") for j in range(dims)]
+    if tasks * centres > DIRECT_PARTIALS:
+        return (
+            partials.groupBy("cid", "cluster")
+            .agg(F.sum("members").alias("members"), F.sum("cost").alias("cost"), *sums)
+            .collect()
+        )
+    pdf = partials.toPandas()
+    agg = pdf.groupby(["cid", "cluster"], as_index=False).sum()
+    return [row._asdict() for row in agg.itertuples(index=False)]
+
+
 def lloyd(scaled: DataFrame, configs: list[Config], max_steps: int = 300, tol: float = 1e-12) -> list[Config]:
     """Advance every configuration with Lloyd steps until its centres stop moving."""
     zc = [c for c in scaled.columns if c.startswith("z_")]
     data = scaled.select(*zc)
+    tasks = data.rdd.getNumPartitions()
     schema = _step_schema(len(zc))
     by_id = {c.cid: c for c in configs}
     for _ in range(max_steps):
         active = [(c.cid, c.centers) for c in configs if not c.done]
         if not active:
             break
-        rows = (
-            data.mapInPandas(_step_fn(active, zc), schema)
-            .groupBy("cid", "cluster")
-            .agg(F.sum("members").alias("members"), F.sum("cost").alias("cost"),
-                 *[F.sum(f"s{j}").alias(f"s{j}") for j in range(len(zc))])
-            .collect()
-        )
+        centres = sum(c.shape[0] for _, c in active)
+        rows = _combine_partials(data.mapInPandas(_step_fn(active, zc), schema), len(zc), tasks, centres)
         grouped: dict[int, list] = {}
         for r in rows:
             grouped.setdefault(r["cid"], []).append(r)

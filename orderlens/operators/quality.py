@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -84,7 +85,7 @@ def describe_numeric(tx: DataFrame, columns: Sequence[str] = TX_NUMERIC_COLUMNS)
             F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v"))
                       for c in columns])
         ).alias("e")
-    ).select("e.column_name", "e.v")
+    ).select("e.column_name", "e.v").persist(StorageLevel.MEMORY_AND_DISK)
     moments = long.groupBy("column_name").agg(
         F.count("v").alias("count"),
         F.avg("v").alias("mean"),
@@ -92,7 +93,11 @@ def describe_numeric(tx: DataFrame, columns: Sequence[str] = TX_NUMERIC_COLUMNS)
         F.min("v").alias("min"),
         F.max("v").alias("max"),
     )
-    q = exact_quantiles(long, "v", [0.25, 0.5, 0.75], by=["column_name"])
+    try:
+        q = exact_quantiles(long, "v", [0.25, 0.5, 0.75], by=["column_name"])
+        moments = tx.sparkSession.createDataFrame(moments.collect(), moments.schema)
+    finally:
+        long.unpersist()
     qw = q.groupBy("column_name").agg(
         *[F.max(F.when(F.col("prob") == p, F.col("quantile"))).alias(name)
           for p, name in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"))]

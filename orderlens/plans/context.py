@@ -97,7 +97,8 @@ class CleanedRun:
 def run_cleaning(spark: SparkSession, data_dir: str, approximate: bool = False) -> CleanedRun:
     """Clean the landed lines, store them (replacing earlier output) and the audit."""
     path = output_path(spark, data_dir, "cleaned_lines")
-    result = cleaning.clean_lines(order_lines(spark, data_dir), approximate=approximate)
+    stored = read_order_lines(spark, table_path(data_dir, "order_lines"))
+    result = cleaning.clean_lines(spread_small_scan(stored), approximate=approximate, input_rows=stored.count())
     try:
         write_cleaned(result.tx, path)
     finally:

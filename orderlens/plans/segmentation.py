@@ -111,10 +111,22 @@ def label_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _fit_fixed_k(spark: SparkSession, data_dir: str) -> cl.KMeansFit:
+    """Best of RESTARTS fits for k = FIXED_K; the k sweep runs the very same
+    starts, so its fit is reused when the sweep already ran."""
+
+    def build():
+        sweep_key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), "sweep")
+        if sweep_key in context._MEMO and FIXED_K in context._MEMO[sweep_key][1]:
+            return context._MEMO[sweep_key][1][FIXED_K]
+        return cl.fit_kmeans(_scaled(spark, data_dir), FIXED_K, RESTARTS)
+
+    return context._memo(spark, data_dir, f"fit_{FIXED_K}", build)
+
+
 def fit_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     scaled = _scaled(spark, data_dir)
-    fit = cl.fit_kmeans(scaled, FIXED_K, RESTARTS)
-    return cl.centroid_table(spark, scaled, fit)
+    return cl.centroid_table(spark, scaled, _fit_fixed_k(spark, data_dir))
 
 
 def _sweep(spark: SparkSession, data_dir: str):
@@ -177,8 +189,7 @@ def segment_customers_fixed_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit k = 8 (best of 10 starts), name and store the segments and their summary."""
     features = context.features(spark, data_dir)
     scaled = _scaled(spark, data_dir)
-    fit = cl.fit_kmeans(scaled, FIXED_K, RESTARTS)
-    seg = segment_with_fit(spark, features, scaled, fit)
+    seg = segment_with_fit(spark, features, scaled, _fit_fixed_k(spark, data_dir))
     out_dir = context.output_path(spark, data_dir, "segmentation_fixed_k")
     stored, _ = store_segments(spark, seg.select(*SEGMENT_COLUMNS, "total_sales", "total_profit", "region"), out_dir)
     return stored.select("customer_id", "cluster", "segment_name")
