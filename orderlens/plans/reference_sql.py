@@ -97,13 +97,13 @@ FROM tx
 PRODUCT_METRICS_SQL = CLEANED_LINES_CTE + """
 SELECT category, sub_category,
        round_even(sum(CAST(sales AS DECIMAL(38,10))), 2)::DOUBLE AS total_sales,
-       round_even(avg(CAST(sales AS DECIMAL(38,10))), 2)::DOUBLE AS avg_sales,
+       round_even(sum(CAST(sales AS DECIMAL(38,10)))::DOUBLE / count(sales), 2) AS avg_sales,
        count(*) AS order_count,
        round_even(sum(CAST(profit AS DECIMAL(38,10))), 2)::DOUBLE AS total_profit,
-       round_even(avg(CAST(profit AS DECIMAL(38,10))), 2)::DOUBLE AS avg_profit,
+       round_even(sum(CAST(profit AS DECIMAL(38,10)))::DOUBLE / count(profit), 2) AS avg_profit,
        round_even(coalesce(sum(CAST(quantity AS DECIMAL(38,10))), 0), 2)::DOUBLE AS total_quantity,
-       round_even(avg(CAST(discount AS DECIMAL(38,10))), 2)::DOUBLE AS avg_discount,
-       round_even(avg(CAST(profit_margin AS DECIMAL(38,10))), 2)::DOUBLE AS avg_profit_margin,
+       round_even(sum(CAST(discount AS DECIMAL(38,10)))::DOUBLE / count(discount), 2) AS avg_discount,
+       round_even(sum(CAST(profit_margin AS DECIMAL(38,10)))::DOUBLE / count(profit_margin), 2) AS avg_profit_margin,
        round_even(sum(CAST(sales AS DECIMAL(38,10))), 2)::DOUBLE / count(*) AS revenue_per_order,
        round_even(sum(CAST(profit AS DECIMAL(38,10))), 2)::DOUBLE / count(*) AS profit_per_order
 FROM tx WHERE category IS NOT NULL AND sub_category IS NOT NULL
@@ -150,13 +150,13 @@ agg AS (
          count(order_date) AS frequency,
          max(order_date) AS last_order_date,
          round_even(coalesce(sum(CAST(sales AS DECIMAL(38,10))), 0), 2)::DOUBLE AS total_sales,
-         round_even(avg(CAST(sales AS DECIMAL(38,10))), 2)::DOUBLE AS avg_sales,
+         round_even(sum(CAST(sales AS DECIMAL(38,10)))::DOUBLE / count(sales), 2) AS avg_sales,
          round_even(coalesce(sum(CAST(profit AS DECIMAL(38,10))), 0), 2)::DOUBLE AS total_profit,
-         round_even(avg(CAST(profit AS DECIMAL(38,10))), 2)::DOUBLE AS avg_profit,
+         round_even(sum(CAST(profit AS DECIMAL(38,10)))::DOUBLE / count(profit), 2) AS avg_profit,
          round_even(coalesce(sum(CAST(quantity AS DECIMAL(38,10))), 0), 2)::DOUBLE AS total_quantity,
-         round_even(avg(CAST(quantity AS DECIMAL(38,10))), 2)::DOUBLE AS avg_quantity,
-         round_even(avg(CAST(discount AS DECIMAL(38,10))), 2)::DOUBLE AS avg_discount,
-         round_even(avg(CAST(profit_margin AS DECIMAL(38,10))), 2)::DOUBLE AS avg_profit_margin,
+         round_even(sum(CAST(quantity AS DECIMAL(38,10)))::DOUBLE / count(quantity), 2) AS avg_quantity,
+         round_even(sum(CAST(discount AS DECIMAL(38,10)))::DOUBLE / count(discount), 2) AS avg_discount,
+         round_even(sum(CAST(profit_margin AS DECIMAL(38,10)))::DOUBLE / count(profit_margin), 2) AS avg_profit_margin,
          arg_min(segment, row_id) FILTER (WHERE segment IS NOT NULL) AS segment,
          arg_min(region, row_id) FILTER (WHERE region IS NOT NULL) AS region
   FROM tx WHERE customer_id IS NOT NULL GROUP BY customer_id
@@ -168,3 +168,40 @@ SELECT agg.customer_id, frequency, last_order_date, total_sales, avg_sales, tota
        total_sales * 0.4 + total_profit * 0.4 + frequency * 0.2 AS customer_value_score
 FROM agg CROSS JOIN as_of LEFT JOIN top_cat USING (customer_id)
 """
+
+SEASONALITY_SQL = CLEANED_LINES_CTE + """
+SELECT order_month,
+       ['Jan','Feb','Mar','Apr','May','Jun','Jul','Aug','Sep','Oct','Nov','Dec'][order_month] AS month_name,
+       round_even(sum(CAST(sales AS DECIMAL(38,10)))::DOUBLE / count(sales), 2) AS avg_monthly_sales,
+       round_even(sum(CAST(profit AS DECIMAL(38,10)))::DOUBLE / count(profit), 2) AS avg_monthly_profit,
+       count(order_id) AS avg_monthly_orders
+FROM tx WHERE order_month IS NOT NULL GROUP BY order_month
+"""
+
+CATEGORY_PERFORMANCE_SQL = CLEANED_LINES_CTE + """
+SELECT category, sum(sales) AS sales, sum(profit) AS profit, count(DISTINCT order_id) AS order_count
+FROM tx WHERE category IS NOT NULL GROUP BY category
+"""
+
+SALES_TREND_SQL = CLEANED_LINES_CTE + """
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, sum(sales) AS sales
+FROM tx WHERE order_date IS NOT NULL GROUP BY 1
+"""
+
+LOW_MARGIN_CATEGORIES_SQL = CLEANED_LINES_CTE + """
+SELECT category, avg(profit_margin) AS avg_profit_margin
+FROM tx WHERE category IS NOT NULL GROUP BY category HAVING avg(profit_margin) < 10
+"""
+
+UNDERPERFORMING_REGIONS_SQL = CLEANED_LINES_CTE + """
+SELECT region, sales, mean_region_sales FROM (
+  SELECT region, sum(sales) AS sales, avg(sum(sales)) OVER () AS mean_region_sales
+  FROM tx WHERE region IS NOT NULL GROUP BY region
+) WHERE sales < mean_region_sales
+"""
+
+PEAK_MONTHS_SQL = CLEANED_LINES_CTE + """
+SELECT order_month, avg_sales, CAST(row_number() OVER (ORDER BY avg_sales DESC, order_month) AS INTEGER) AS rank
+FROM (SELECT order_month, avg(sales) AS avg_sales FROM tx WHERE order_month IS NOT NULL GROUP BY order_month)
+QUALIFY rank <= 3
+"""
