@@ -23,6 +23,7 @@ probability (1 - 0.75^6)^50, about 1 in 18,000.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,7 @@ ship_with_tasks(__name__)
 BANDS, ROWS = 50, 6
 BINS = BANDS * ROWS
 THRESHOLD_PERCENT = 75
+SINGLE_TURNS = 3
 
 
 def probe_order() -> np.ndarray:
@@ -143,55 +145,51 @@ def _shared_buckets(entries: DataFrame) -> DataFrame:
 
 def _linked(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Components (node, component_id) of the entries that share buckets."""
-    links, hubs = members.select(F.col("doc").alias("a"), F.col("doc").alias("b")).limit(0), 1
+    links = members.select(F.col("doc").alias("a"), F.col("doc").alias("b")).limit(0)
     components = connected_components(links)
-    members = members.select("bucket", "doc", "n", F.col("doc").alias("component"), F.lit(0).cast("long").alias("degree"))
-    while True:
-        pairs, left = _star_candidates(members, hubs)
+    members = members.select("bucket", "doc", "n", F.col("doc").alias("component"), F.lit(1).cast("long").alias("size"))
+    for turn in count():
+        pairs, left = _star_candidates(members, turn)
         confirmed = _confirmed(pairs, sets).checkpoint()
         if not confirmed.isEmpty():
             links = links.union(confirmed)
             components = connected_components(links)
-        degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
-        known = components.join(degrees, "node")
-        members = (
-            left.join(known, left["doc"] == known["node"], "left")
-            .select(
-                "bucket", "doc", "n",
-                F.coalesce("component_id", "doc").alias("component"),
-                F.coalesce("links", F.lit(0)).alias("degree"),
-            )
+        sizes = components.groupBy("component_id").agg(F.count("*").alias("members"))
+        known = components.join(sizes, "component_id")
+        members = left.join(known, left["doc"] == known["node"], "left").select(
+            "bucket", "doc", "n", F.coalesce("component_id", "doc").alias("component"), F.coalesce("members", F.lit(1)).alias("size")
         )
         spread = members.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
         members = members.join(spread.where("lo < hi").select("bucket"), "bucket").checkpoint()
         if members.isEmpty():
             return components
-        hubs *= 8
 
 
-def _star_candidates(members: DataFrame, hubs: int) -> tuple[DataFrame, DataFrame]:
-    """Pairs of bucket members with up to ``hubs`` hubs of their bucket, and the members that were no hub.
+def _star_candidates(members: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs of members with hubs of their buckets, and the memberships that are left for later turns.
 
-    Hubs are the members with most links so far, so the original of a group of
-    copies comes early.  Pairs within one component and pairs whose set sizes
-    rule out the threshold need no comparison.
+    Hubs come from the largest component of a bucket, so that only members
+    outside it are compared.  Pairs whose set sizes rule out the threshold are
+    left out.  In the first turns every member meets one hub, the first of
+    those in all its buckets: this joins most of a large group at the cost of
+    one pair for each member.  Later, hubs meet everyone in their bucket and
+    are done; their number grows eightfold with each turn.
     """
-    rank = F.struct("degree", F.xxhash64("doc").alias("order"), "doc", "n", "component")
+    parts = 8 ** max(0, turn - SINGLE_TURNS)
+    rank = F.struct("size", F.xxhash64("doc", F.lit(turn)).alias("order"), "doc", "n", "component")
     chosen = (
-        members.groupBy("bucket", F.pmod(F.xxhash64("doc"), F.lit(hubs)).alias("part"))
+        members.groupBy("bucket", F.pmod(F.xxhash64("doc"), F.lit(parts)).alias("part"))
         .agg(F.max(rank).alias("hub"))
-        .select("bucket", "hub.doc", "hub.n", "hub.component")
-        .toDF("bucket", "hub", "hub_n", "hub_component")
+        .select("bucket", F.col("hub.doc").alias("hub"), F.col("hub.n").alias("hub_n"), F.col("hub.component").alias("hub_component"), F.struct("hub.size", "hub.order").alias("rank"))
     )
     small, large = F.least("n", "hub_n"), F.greatest("n", "hub_n")
-    pairs = (
-        members.join(chosen, "bucket")
-        .where((F.col("component") != F.col("hub_component")) & (100 * small >= THRESHOLD_PERCENT * large))
-        .select(F.least("doc", "hub").alias("a"), F.greatest("doc", "hub").alias("b"))
-        .distinct()
-    )
-    retired = chosen.select("bucket", F.col("hub").alias("doc"))
-    return pairs, members.join(retired, ["bucket", "doc"], "left_anti")
+    met = members.join(chosen, "bucket").where((F.col("component") != F.col("hub_component")) & (100 * small >= THRESHOLD_PERCENT * large))
+    left = members
+    if turn < SINGLE_TURNS:
+        met = met.groupBy("doc").agg(F.max(F.struct("rank", "hub")).alias("first")).select("doc", "first.hub")
+    else:
+        left = members.join(chosen.select("bucket", F.col("hub").alias("doc")), ["bucket", "doc"], "left_anti")
+    return met.select(F.least("doc", "hub").alias("a"), F.greatest("doc", "hub").alias("b")).distinct(), left.select("bucket", "doc", "n")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
