@@ -12,10 +12,11 @@ import re
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from orderlens.llm.batches import slices
-from orderlens.llm.tokens import WordEncoder
+from orderlens.llm.tokens import share_tokenizer, shared_encoder
 from orderlens.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -82,8 +83,8 @@ class TokenTree:
                 self._add_up(node)
 
 
-def _counter(tokenizer: str) -> Callable[[list[str]], list[int]]:
-    encoder = WordEncoder(tokenizer)
+def _counter(shared: Broadcast) -> Callable[[list[str]], list[int]]:
+    encoder = shared_encoder(shared)
     return lambda texts: encoder.count([text.encode() for text in texts])
 
 
@@ -93,11 +94,11 @@ def token_trees(docs: DataFrame, tokenizer: str) -> DataFrame:
     Returns the columns of ``docs`` without ``text`` (which is the leaves
     joined), plus ``leaves`` and ``leaf_tokens``.  A null text is an empty one.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = share_tokenizer(docs.sparkSession, tokenizer)
     others = [c for c in docs.columns if c not in ("text", "leaves", "leaf_tokens")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = _counter(shared.value)
+        count = _counter(shared)
         for batch in slices(batches, "text"):
             leaves = [cut(text or "", len(text or "") // LEAF_CHARS + 1) for text in batch.column("text").to_pylist()]
             tokens = iter(count([leaf for text in leaves for leaf in text]))
@@ -119,10 +120,10 @@ def apply_edits(trees: DataFrame, tokenizer: str) -> DataFrame:
     a start is skipped.  Returns ``doc_id``, the new ``leaves`` and
     ``leaf_tokens``, ``tokens_before``, ``n_tokens`` and ``chars_encoded``.
     """
-    shared = trees.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = share_tokenizer(trees.sparkSession, tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = _counter(shared.value)
+        count = _counter(shared)
         for batch in batches:
             rows = []
             for row in batch.to_pylist():

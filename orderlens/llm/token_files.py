@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from orderlens.llm.batches import slices
 from orderlens.llm.elias_fano import EliasFano
 from orderlens.llm.tables import read
-from orderlens.llm.tokens import WordEncoder, tokenizer_text
+from orderlens.llm.tokens import share_tokenizer, shared_encoder, tokenizer_text
 from orderlens.sources.storage import shared_root
 from orderlens.workers import ship_with_tasks
 
@@ -84,11 +84,11 @@ def write(docs: DataFrame, folder: str, tokenizer: str) -> DataFrame:
     Each document ends with the id 2; a null text has only that.  Returns one
     row per file: ``file``, ``part``, ``number`` (its place) and ``tokens``.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = share_tokenizer(docs.sparkSession, tokenizer)
     end = np.array([END_ID], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(shared.value)
+        encoder = shared_encoder(shared)
         part, number = TaskContext.get().partitionId(), 0
         store, path = fs.FileSystem.from_uri(folder)
         store.create_dir(path, recursive=True)

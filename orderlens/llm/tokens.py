@@ -9,6 +9,8 @@ from __future__ import annotations
 import os
 
 import numpy as np
+from pyspark import Broadcast
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from orderlens.workers import ship_with_tasks
@@ -16,7 +18,7 @@ from orderlens.workers import ship_with_tasks
 ship_with_tasks(__name__)
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-REMEMBERED_WORDS = 700_000
+REMEMBERED_WORDS = 1_200_000
 
 
 def tokenizer_text(path: str | None = None) -> str:
@@ -25,6 +27,19 @@ def tokenizer_text(path: str | None = None) -> str:
         return file.read()
 
 
+def share_tokenizer(spark: SparkSession, tokenizer: str) -> Broadcast:
+    """Send a tokenizer to all tasks, for :func:`shared_encoder`."""
+    return spark.sparkContext.broadcast({"tokenizer": tokenizer})
+
+
+def shared_encoder(shared: Broadcast) -> WordEncoder:
+    """The encoder of this Python worker; its tasks share the words they have learned."""
+    held = shared.value
+    if "encoder" not in held:
+        held["encoder"] = WordEncoder(held["tokenizer"])
+    return held["encoder"]
+
+
 class WordEncoder:
     """Ids of texts as little-endian unsigned 32-bit integers."""
 
