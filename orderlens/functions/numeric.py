@@ -3,7 +3,8 @@
 Sums of doubles depend on the order in which partitions are combined, so a
 rounded total could change with the partitioning.  Money that is reported
 rounded is therefore summed as DECIMAL(38,10): the total is exact for inputs
-with up to ten decimals, and rounding it half-to-even is deterministic.
+with up to ten decimals, and rounding it half-to-even is deterministic.  Only
+values too large for such a decimal are summed as doubles.
 """
 
 from __future__ import annotations
@@ -12,17 +13,32 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DECIMAL_TYPE = "decimal(38,10)"
+LARGEST_EXACT = 1e15
+
+
+def _decimal(c: Column) -> Column:
+    """A value as a decimal; null when it is too large for exact sums."""
+    return F.when(F.abs(c) < LARGEST_EXACT, F.coalesce(c.try_cast(DECIMAL_TYPE), F.lit(0).cast(DECIMAL_TYPE)))
+
+
+def _large_sum(c: Column) -> Column:
+    """Sum of the values that are too large for a decimal, as a double (null when there are none)."""
+    return F.sum(F.when(F.abs(c) >= LARGEST_EXACT, c.cast("double")))
 
 
 def exact_sum(c: Column) -> Column:
-    """Order-independent sum as a decimal (null when there are no values)."""
-    return F.sum(c.cast(DECIMAL_TYPE))
+    """Order-independent sum as a double (null when there are no values).
+
+    Values from 10^15 on are summed as doubles and added at the end.
+    """
+    exact, large = F.sum(_decimal(c)).cast("double"), _large_sum(c)
+    return F.when(large.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + large)
 
 
 def exact_avg(c: Column) -> Column:
     """Order-independent mean as a double: the exact decimal sum, as a double,
     divided by the count (null when there are no values)."""
-    return F.try_divide(F.sum(c.cast(DECIMAL_TYPE)).cast("double"), F.count(c).cast("double"))
+    return F.try_divide(exact_sum(c), F.count(c).cast("double"))
 
 
 def round2(c: Column) -> Column:
@@ -36,7 +52,7 @@ def round2(c: Column) -> Column:
 
 def round2_sum(c: Column) -> Column:
     """Round an exact decimal sum to two places half-to-even, as a double."""
-    return F.bround(c.cast(DECIMAL_TYPE), 2).cast("double")
+    return F.coalesce(F.bround(c.try_cast(DECIMAL_TYPE), 2).cast("double"), round2(c))
 
 
 def safe_div(num: Column, den: Column) -> Column:

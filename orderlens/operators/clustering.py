@@ -2,36 +2,38 @@
 
 * ``standardize`` z-scores the five features with the population standard
   deviation (two scalars per feature from one aggregate).
-* ``fit_kmeans`` runs batched Lloyd k-means with restarts and keeps the
-  lowest inertia; every centre ends as the mean of its nearest customers.
+* ``fit_kmeans`` runs MLlib k-means once per restart, seeded from all
+  customers, and keeps the lowest inertia.
 * ``assign_clusters`` gives each customer its nearest centre with plain
   column arithmetic against a bounded list of centres (k rows).
-* ``silhouette`` scores anchor customers exactly against every customer.
-  The anchors (at most a few thousand, a bounded broadcast) travel with each
-  task; every task adds up distances from the anchors to its own customers
-  per cluster with NumPy and emits (anchor, cluster, sum, count) partials
-  that a group-by combines.  No pair of customers is ever materialised.
+* ``silhouettes`` scores any number of clusterings of the same customers over
+  all customers: they are dealt into blocks, pairs of blocks are compared on
+  the executors, and each distance is computed once for all clusterings.  The
+  work grows with the square of the customers; a task only holds two blocks.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from orderlens.workers import ship_with_tasks
 
-from orderlens.operators import kmeans
-
 ship_with_tasks(__name__)
 
+MAX_STEPS = 1_000
+PARALLEL_FITS = 8
+BLOCK_CUSTOMERS = 2_000
 CLUSTER_FEATURES = ("recency", "frequency", "monetary", "avg_profit_margin", "customer_value_score")
 
 
@@ -115,18 +117,44 @@ class KMeansFit:
     k: int
     centroids: list[list[float]]
     inertia: float
-    restart_costs: list[float]
 
 
-def fit_kmeans(scaled: DataFrame, k: int = 8, restarts: int = 10, seed: int = 42) -> KMeansFit:
-    """Euclidean k-means with several restarts; the lowest inertia wins.
+def fit_many(scaled: DataFrame, ks: Sequence[int], restarts: int = 10, seed: int = 42) -> dict[int, KMeansFit]:
+    """The best of ``restarts`` k-means fits for every k, side by side over one cached table.
 
-    All restarts advance together, one Spark pass per Lloyd step (see
-    :mod:`orderlens.operators.kmeans`); each stops when its centres are the
-    means of the customers nearest to them.
+    A k above the number of distinct customers gives as many clusters as there
+    are distinct ones; without customers there is no fit.  A fit that has not
+    settled after ``MAX_STEPS`` steps raises an error.
     """
-    best = kmeans.fit_many(scaled, [k], restarts, seed)[k]
-    return KMeansFit(k, best.centers.tolist(), float(best.cost), [best.cost])
+    zc = [c for c in scaled.columns if c.startswith("z_")]
+    distinct = scaled.select(*zc).distinct().count()
+    if not distinct:
+        return {}
+    points = scaled.select(array_to_vector(F.array(*zc)).alias("features")).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def fit(k: int, restart: int) -> KMeansFit:
+        if min(k, distinct) == 1:
+            means = scaled.agg(*[F.avg(c) for c in zc]).first()
+            centroids = [list(means)]
+            cost = assign_clusters(scaled, centroids).agg(F.sum("sq_distance")).first()[0]
+            return KMeansFit(k, centroids, float(cost))
+        model = KMeans(k=min(k, distinct), seed=seed + restart, maxIter=MAX_STEPS, tol=1e-10).fit(points)
+        if model.summary.numIter >= MAX_STEPS:
+            raise RuntimeError(f"k-means with k = {k} did not settle in {MAX_STEPS} steps")
+        filled = [c.tolist() for c, n in zip(model.clusterCenters(), model.summary.clusterSizes) if n]
+        return KMeansFit(k, filled, float(model.summary.trainingCost))
+
+    try:
+        with ThreadPoolExecutor(PARALLEL_FITS) as pool:
+            fits = list(pool.map(lambda run: fit(*run), [(k, r) for k in ks for r in range(restarts)]))
+    finally:
+        points.unpersist()
+    return {k: min((f for f in fits if f.k == k), key=lambda f: f.inertia) for k in ks}
+
+
+def fit_kmeans(scaled: DataFrame, k: int = 8, restarts: int = 10, seed: int = 42) -> KMeansFit:
+    """Euclidean k-means with several restarts; the lowest inertia wins."""
+    return fit_many(scaled, [k], restarts, seed)[k]
 
 
 def centroid_table(spark, scaled: DataFrame, fit: KMeansFit) -> DataFrame:
@@ -148,162 +176,101 @@ def centroid_table(spark, scaled: DataFrame, fit: KMeansFit) -> DataFrame:
 
 # --- silhouette -------------------------------------------------------------
 
-_PARTIAL_SCHEMA = T.StructType(
-    [
-        T.StructField("anchor", T.LongType()),
-        T.StructField("cluster", T.IntegerType()),
-        T.StructField("dist_sum", T.DoubleType()),
-        T.StructField("members", T.LongType()),
-    ]
-)
-
-
-def _distance_partials(anchor_ids, anchor_x, zc, block: int = 256):
-    """Per task: distance sums from every anchor to this task's customers, per cluster."""
-
-    def run(batches):
-        sums: dict[int, np.ndarray] = {}
-        counts: dict[int, int] = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = pdf[zc].to_numpy(dtype=np.float64)
-            cl = pdf["cluster"].to_numpy()
-            for c in np.unique(cl):
-                xc = x[cl == c]
-                acc = sums.setdefault(int(c), np.zeros(len(anchor_ids)))
-                for s in range(0, len(xc), block):
-                    diff = anchor_x[:, None, :] - xc[None, s : s + block, :]
-                    acc += np.sqrt((diff * diff).sum(axis=2)).sum(axis=1)
-                counts[int(c)] = counts.get(int(c), 0) + len(xc)
-        for c, acc in sums.items():
-            yield pd.DataFrame(
-                {
-                    "anchor": anchor_ids,
-                    "cluster": np.full(len(anchor_ids), c, dtype=np.int32),
-                    "dist_sum": acc,
-                    "members": np.full(len(anchor_ids), counts[c], dtype=np.int64),
-                }
-            )
-
-    return run
-
-
-def _anchor_scores(assigned: DataFrame, anchors: list, zc: list[str]) -> DataFrame:
-    """Exact silhouette of each anchor (anchor id, score) against all customers."""
-    spark = assigned.sparkSession
-    ids = np.array([i for i, _, _ in anchors], dtype=np.int64)
-    xs = np.array([x for _, x, _ in anchors], dtype=np.float64).reshape(len(anchors), len(zc))
-    partials = assigned.select(*zc, "cluster").mapInPandas(
-        _distance_partials(ids, xs, zc), _PARTIAL_SCHEMA
-    )
-    per = partials.groupBy("anchor", "cluster").agg(
-        F.sum("dist_sum").alias("dist_sum"), F.sum("members").alias("members")
-    )
-    own = spark.createDataFrame([(int(i), int(c)) for i, _, c in anchors], "anchor long, own int")
-    joined = per.join(F.broadcast(own), "anchor")
-    is_own = F.col("cluster") == F.col("own")
-    scored = joined.groupBy("anchor").agg(
-        F.max(F.when(is_own, F.col("members"))).alias("own_n"),
-        F.max(F.when(is_own, F.col("dist_sum"))).alias("own_sum"),
-        F.min(F.when(~is_own & (F.col("members") > 0), F.col("dist_sum") / F.col("members"))).alias("b"),
-    )
-    a = F.col("own_sum") / (F.col("own_n") - 1)
-    b = F.col("b")
-    score = (
-        F.when((F.col("own_n") <= 1) | b.isNull(), F.lit(0.0))
-        .when((a == 0) & (b == 0), F.lit(0.0))
-        .otherwise((b - a) / F.greatest(a, b))
-    )
-    return scored.select("anchor", score.alias("score"))
 
+def _distance_sums(counts: list[int]):
+    """For a pair of blocks: distances of each scored customer to the other block, summed by cluster."""
 
-def _collect_anchors(df: DataFrame, zc: list[str]) -> list:
-    return [(int(r["_aid"]), [float(r[c]) for c in zc], int(r["cluster"])) for r in df.collect()]
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        scored, others = rows[rows["scored"]], rows[~rows["scored"]]
+        if scored.empty or others.empty:
+            return pd.DataFrame({"customer_id": [], "sums": []})
+        a, b = np.stack(scored["x"]), np.stack(others["x"])
+        far = np.sqrt(sum((a[:, d, None] - b[None, :, d]) ** 2 for d in range(a.shape[1])))
+        labels = np.stack(others["clusters"])
+        member = np.concatenate([labels[:, p, None] == np.arange(k) for p, k in enumerate(counts)], axis=1)
+        return pd.DataFrame({"customer_id": scored["customer_id"], "sums": list(far @ member.astype(float))})
 
+    return run
 
-def silhouette(
-    assigned: DataFrame, anchors: int | None = None, block_size: int = 5000, seed: int = 17
-) -> DataFrame:
-    """Mean Euclidean silhouette of a clustering.
 
-    ``anchors=None`` scores every customer (exact; anchors are processed in
-    blocks of ``block_size``, one Spark job per block).  Otherwise
-    ``min(anchors, n)`` customers chosen by a hash of their id (independent
-    of cluster and features) are scored exactly against all customers, and
-    their mean estimates the silhouette.
+def silhouettes(points: DataFrame, anchors: int | None = None, seed: int = 17) -> DataFrame:
+    """Mean Euclidean silhouette of several clusterings of the same customers.
 
-    Returns one row: silhouette, anchors, customers, clusters.
+    ``points`` has ``customer_id``, the ``z_`` columns and ``clusters``, an
+    array with the customer's cluster in every clustering.  ``anchors`` scores
+    only that many customers, chosen by a hash of their id, against all.
+    Returns, per ``position`` in the array: ``silhouette`` (null for fewer than
+    two clusters), ``anchors``, ``customers`` and ``clusters``.
     """
-    spark = assigned.sparkSession
-    zc = [c for c in assigned.columns if c.startswith("z_")]
-    base = assigned.select("customer_id", *zc, "cluster").withColumn(
-        "_aid", F.xxhash64(F.lit(seed), F.col("customer_id"))
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        info = base.agg(
-            F.count(F.lit(1)).alias("n"), F.count_distinct("cluster").alias("k")
-        ).first()
-        n, k = int(info["n"]), int(info["k"])
-        if k < 2:
-            return spark.createDataFrame(
-                [(None, 0, n, k)], "silhouette double, anchors bigint, customers bigint, clusters int"
-            )
-        if anchors is not None and anchors < n:
-            chosen = _collect_anchors(base.orderBy("_aid", "customer_id").limit(anchors), zc)
-            blocks = [chosen]
-        else:
-            nblocks = max(1, math.ceil(n / block_size))
-            blocks = [
-                _collect_anchors(base.where(F.pmod(F.col("_aid"), F.lit(nblocks)) == b), zc)
-                for b in range(nblocks)
-            ]
-        total, count = 0.0, 0
-        for blk in blocks:
-            if not blk:
-                continue
-            r = _anchor_scores(base, blk, zc).agg(F.sum("score"), F.count("score")).first()
-            total += r[0] or 0.0
-            count += r[1]
-    finally:
-        base.unpersist()
-    return spark.createDataFrame(
-        [(total / count if count else None, count, n, k)],
-        "silhouette double, anchors bigint, customers bigint, clusters int",
+    zc = [c for c in points.columns if c.startswith("z_")]
+    base = points.select("customer_id", F.array(*zc).alias("x"), "clusters", F.xxhash64(F.lit(seed), "customer_id").alias("draw"))
+    sizes = base.select(F.posexplode("clusters").alias("position", "cluster")).groupBy("position", "cluster").count()
+    found = {(r["position"], r["cluster"]): r["count"] for r in sizes.collect()}
+    positions = sorted({p for p, _ in found})
+    counts = [1 + max(c for p, c in found if p == position) for position in positions]
+    n = sum(size for (p, _), size in found.items() if p == 0)
+    scored = base if anchors is None or anchors >= n else base.orderBy("draw", "customer_id").limit(anchors)
+    blocks = max(1, math.ceil(n / BLOCK_CUSTOMERS))
+    own, other = F.pmod("draw", F.lit(blocks)), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    sides = scored.select("customer_id", "x", "clusters", own.alias("i"), other.alias("j"), F.lit(True).alias("scored")).union(
+        base.select("customer_id", "x", "clusters", other.alias("i"), own.alias("j"), F.lit(False))
     )
+    parts = sides.groupBy("i", "j").applyInPandas(_distance_sums(counts), "customer_id string, sums array<double>")
+    sums = parts.groupBy("customer_id").agg(F.array(*[F.sum(F.col("sums")[c]) for c in range(sum(counts))]).alias("sums"))
+    rows = scored.select("customer_id", "clusters").join(sums, "customer_id")
+    scores, start = [], 0
+    for position, k in zip(positions, counts):
+        own_cluster = F.col("clusters")[position]
+        size = [found.get((position, c), 0) for c in range(k)]
+        own_size = F.array(*map(F.lit, size))[own_cluster]
+        a = F.col("sums")[own_cluster + start] / F.nullif(own_size - 1, F.lit(0))
+        means = [F.when(own_cluster != c, F.col("sums")[start + c] / size[c]) for c in range(k) if size[c]]
+        b = F.array_min(F.array(*means)) if means else F.lit(None).cast("double")
+        score = F.when(a.isNull() | (F.greatest(a, b) == 0), 0.0).otherwise((b - a) / F.greatest(a, b))
+        scores.append(F.avg(F.when(F.lit(sum(map(bool, size)) > 1), score)).alias(f"s{position}"))
+        start += k
+    kinds = "position int, silhouette double, anchors bigint, customers bigint, clusters int"
+    means = rows.agg(*scores).first() if scores else []
+    used = n if anchors is None else min(anchors, n)
+    return points.sparkSession.createDataFrame(
+        [(p, means[i], used, n, sum(1 for q, _ in found if q == p)) for i, p in enumerate(positions)], kinds
+    )
+
+
+def silhouette(assigned: DataFrame, anchors: int | None = None, seed: int = 17) -> DataFrame:
+    """Mean silhouette of one clustering, as one row: silhouette, anchors, customers, clusters."""
+    found = silhouettes(assigned.withColumn("clusters", F.array("cluster")), anchors, seed).drop("position")
+    empty = found.sparkSession.createDataFrame([(None, 0, 0, 0)], found.schema)
+    return found if found.count() else empty
 
 
 # --- model selection ---------------------------------------------------------
 
 
 def cluster_sweep(
-    scaled: DataFrame,
-    max_clusters: int = 10,
-    restarts: int = 10,
-    seed: int = 42,
-    anchors: int = 2000,
+    scaled: DataFrame, max_clusters: int = 10, restarts: int = 10, seed: int = 42
 ) -> tuple[DataFrame, dict[int, KMeansFit]]:
     """Inertia and silhouette of the best fit for each k from 2 to max_clusters.
 
-    Every (k, restart) run advances in the same Spark passes, and the
-    silhouettes of all k are scored in one pass over hash-chosen anchors
-    (exact when there are no more customers than anchors).  k stops below
-    the number of distinct customers.  Returns the table (k, inertia,
-    silhouette) and the fits, so the winner can be reused.
+    k stops at the number of distinct customers.  Returns the table (k,
+    inertia, silhouette) and the fits, so the winner can be reused.
     """
     spark = scaled.sparkSession
-    owned = not scaled.is_cached
-    scaled = scaled.persist(StorageLevel.MEMORY_AND_DISK) if owned else scaled
-    try:
-        best = kmeans.fit_many(scaled, range(2, max_clusters + 1), restarts, seed)
-        sils = kmeans.silhouettes(scaled, {k: cfg.centers for k, cfg in best.items()}, anchors)
-    finally:
-        if owned:
-            scaled.unpersist()
-    rows = [(k, float(cfg.cost), sils.get(k)) for k, cfg in sorted(best.items())]
-    fits = {k: KMeansFit(k, cfg.centers.tolist(), float(cfg.cost), [cfg.cost]) for k, cfg in best.items()}
-    table = spark.createDataFrame(rows, "k int, inertia double, silhouette double")
-    return table, fits
+    fits = fit_many(scaled, range(2, max_clusters + 1), restarts, seed)
+    fits = {k: fit for k, fit in fits.items() if len(fit.centroids) == k}
+    scores: dict[int, float] = {}
+    if fits:
+        zc = [c for c in scaled.columns if c.startswith("z_")]
+        labels = [
+            F.least(*[F.struct(_sq_dist(zc, c).alias("d2"), F.lit(i).alias("cluster")) for i, c in enumerate(fit.centroids)])["cluster"]
+            for fit in fits.values()
+        ]
+        nearest = scaled.withColumn("clusters", F.array(*labels)).persist(StorageLevel.MEMORY_AND_DISK)
+        found = silhouettes(nearest).collect()
+        nearest.unpersist()
+        scores = {list(fits)[r["position"]]: r["silhouette"] for r in found}
+    rows = [(k, fit.inertia, scores[k]) for k, fit in fits.items()]
+    return spark.createDataFrame(rows, "k int, inertia double, silhouette double"), fits
 
 
 def choose_k(sweep: DataFrame) -> DataFrame:

@@ -136,23 +136,16 @@ def segment_avg_sales(seg: DataFrame) -> DataFrame:
 def region_segment_crosstab(seg: DataFrame) -> DataFrame:
     """Customers per (region, segment name), the full grid with zeros.
 
-    The grid is a pivot over the segment names present (a small list), then
-    unpivoted back to rows.
+    Both lists are short; each region carries the list of names, which makes
+    the grid.
     """
-    names = [
-        r[0]
-        for r in seg.where(not_null("segment_name")).select("segment_name").distinct().orderBy("segment_name").collect()
-    ]
-    regions = seg.where(not_null("region"))
-    if not names:
-        return regions.select("region").limit(0).select(
-            "region", F.lit(None).cast("string").alias("segment_name"), F.lit(0).cast("bigint").alias("customers")
-        )
-    wide = regions.groupBy("region").pivot("segment_name", names).count().na.fill(0, subset=names)
-    entries = F.array(
-        *[F.struct(F.lit(n).alias("segment_name"), F.col(f"`{n}`").cast("bigint").alias("customers")) for n in names]
-    )
-    return wide.select("region", F.explode(entries).alias("e")).select("region", "e.segment_name", "e.customers")
+    counts = seg.where(not_null("region", "segment_name")).groupBy("region", "segment_name").agg(F.count(F.lit(1)).alias("customers"))
+    names = seg.where(not_null("segment_name")).agg(F.collect_set("segment_name").alias("names"))
+    regions = seg.where(not_null("region")).select("region").distinct().withColumn("one", F.lit(1))
+    grid = regions.join(names.withColumn("one", F.lit(1)), "one").select("region", F.explode("names").alias("segment_name"))
+    return grid.join(counts, ["region", "segment_name"], "left").select(
+        "region", "segment_name", F.coalesce("customers", F.lit(0)).cast("bigint").alias("customers")
+    )
 
 
 def edge_bin(x: Column, lo: Column, width: Column, bins: int) -> Column:

@@ -10,6 +10,7 @@ re-read, never a re-run of de-duplication and fences.
 
 from __future__ import annotations
 
+import hashlib
 import threading
 from dataclasses import dataclass
 
@@ -42,8 +43,29 @@ def output_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return f"{results_dir(spark, data_dir)}/{name}"
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Changes whenever a file of the table at ``path`` is added, removed or replaced."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not store.exists(jvm_path):
+        return ""
+    found, waiting = [], [jvm_path]
+    while waiting:
+        for status in store.listStatus(waiting.pop()):
+            if status.isDirectory():
+                waiting.append(status.getPath())
+            else:
+                found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:16]
+
+
+def memo_key(spark: SparkSession, data_dir: str, what: str) -> tuple:
+    """Identifies a remembered result: the session, the folder, the state of its order lines, and the result."""
+    return spark.sparkContext.applicationId, data_dir.rstrip("/"), fingerprint(spark, table_path(data_dir, "order_lines")), what
+
+
 def _memo(spark: SparkSession, data_dir: str, what: str, build):
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), what)
+    key = memo_key(spark, data_dir, what)
     with _LOCK:
         if key not in _MEMO:
             _MEMO[key] = build()
@@ -62,26 +84,8 @@ def forget(spark: SparkSession, data_dir: str | None = None) -> None:
 
 
 def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed order lines, as stored.
-
-    A table stored as one or two large splits would leave most cores idle
-    during parsing; such a scan is spread over the default
-    parallelism by row_id.  Tables with many splits (the normal case for large data)
-    are used as scanned, with no extra shuffle.
-    """
-    lines = read_order_lines(spark, table_path(data_dir, "order_lines"))
-    return spread_small_scan(lines)
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Hash-partition (by row_id) a scan that has fewer splits than cores."""
-    cores = spark_cores(df.sparkSession)
-    return df.repartition(cores, "row_id") if df.rdd.getNumPartitions() < cores else df
-
-
-def spark_cores(spark: SparkSession) -> int:
-    """Default parallelism of the session."""
-    return int(spark.sparkContext.defaultParallelism)
+    """Landed order lines, as stored."""
+    return read_order_lines(spark, table_path(data_dir, "order_lines"))
 
 
 @dataclass
@@ -98,7 +102,7 @@ def run_cleaning(spark: SparkSession, data_dir: str, approximate: bool = False)
     """Clean the landed lines, store them (replacing earlier output) and the audit."""
     path = output_path(spark, data_dir, "cleaned_lines")
     stored = read_order_lines(spark, table_path(data_dir, "order_lines"))
-    result = cleaning.clean_lines(spread_small_scan(stored), approximate=approximate, input_rows=stored.count())
+    result = cleaning.clean_lines(stored, approximate=approximate, input_rows=stored.count())
     try:
         write_cleaned(result.tx, path)
     finally:

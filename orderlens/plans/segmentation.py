@@ -24,6 +24,7 @@ from orderlens.sources.storage import write_table
 FIXED_K = 8
 SWEEP_MAX_K = 10
 RESTARTS = 10
+SEED = 42
 SILHOUETTE_ANCHORS = 2000
 
 
@@ -111,28 +112,28 @@ def label_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _fit_fixed_k(spark: SparkSession, data_dir: str) -> cl.KMeansFit:
-    """Best of RESTARTS fits for k = FIXED_K; the k sweep runs the very same
+def _fit_fixed_k(spark: SparkSession, data_dir: str, k: int = FIXED_K, restarts: int = RESTARTS, seed: int = SEED) -> cl.KMeansFit:
+    """Best of several fits for one k; the k sweep runs the very same default
     starts, so its fit is reused when the sweep already ran."""
 
     def build():
-        sweep_key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), "sweep")
-        if sweep_key in context._MEMO and FIXED_K in context._MEMO[sweep_key][1]:
-            return context._MEMO[sweep_key][1][FIXED_K]
-        return cl.fit_kmeans(_scaled(spark, data_dir), FIXED_K, RESTARTS)
+        sweep_key = context.memo_key(spark, data_dir, "sweep")
+        if (restarts, seed) == (RESTARTS, SEED) and sweep_key in context._MEMO and k in context._MEMO[sweep_key][1]:
+            return context._MEMO[sweep_key][1][k]
+        return cl.fit_kmeans(_scaled(spark, data_dir), k, restarts, seed)
 
-    return context._memo(spark, data_dir, f"fit_{FIXED_K}", build)
+    return context._memo(spark, data_dir, f"fit_{k}_{restarts}_{seed}", build)
 
 
 def fit_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     scaled = _scaled(spark, data_dir)
-    return cl.centroid_table(spark, scaled, _fit_fixed_k(spark, data_dir))
+    return cl.centroid_table(spark, scaled, _fit_fixed_k(spark, data_dir, k, restarts, seed))
 
 
 def _sweep(spark: SparkSession, data_dir: str):
     return context._memo(
         spark, data_dir, "sweep",
-        lambda: cl.cluster_sweep(_scaled(spark, data_dir), SWEEP_MAX_K, RESTARTS, anchors=SILHOUETTE_ANCHORS),
+        lambda: cl.cluster_sweep(_scaled(spark, data_dir), SWEEP_MAX_K, RESTARTS),
     )
 
 
@@ -185,11 +186,13 @@ def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select(*SEGMENT_COLUMNS)
 
 
-def segment_customers_fixed_k(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit k = 8 (best of 10 starts), name and store the segments and their summary."""
+def segment_customers_fixed_k(
+    spark: SparkSession, data_dir: str, k: int = FIXED_K, restarts: int = RESTARTS, seed: int = SEED
+) -> DataFrame:
+    """Fit a given number of clusters, name and store the segments and their summary."""
     features = context.features(spark, data_dir)
     scaled = _scaled(spark, data_dir)
-    seg = segment_with_fit(spark, features, scaled, _fit_fixed_k(spark, data_dir))
+    seg = segment_with_fit(spark, features, scaled, _fit_fixed_k(spark, data_dir, k, restarts, seed))
     out_dir = context.output_path(spark, data_dir, "segmentation_fixed_k")
     stored, _ = store_segments(spark, seg.select(*SEGMENT_COLUMNS, "total_sales", "total_profit", "region"), out_dir)
     return stored.select("customer_id", "cluster", "segment_name")

@@ -4,7 +4,6 @@ import numpy as np
 import pytest
 
 from orderlens.operators import clustering as cl
-from orderlens.operators import kmeans
 
 
 def scaled_frame(spark, points):
@@ -36,7 +35,7 @@ def test_two_pairs_inertia_and_silhouette(spark):
     assert sil.silhouette == pytest.approx(0.746032, abs=1e-6)
 
 
-def test_silhouette_exact_and_sampled_match_brute_force(spark):
+def test_silhouette_exact_and_sampled_match_brute_force(spark, monkeypatch):
     rng = np.random.default_rng(7)
     pts = np.vstack([rng.normal(c, 0.8, size=(40, 2)) for c in [(0, 0), (3, 1), (1, 4)]])
     df = scaled_frame(spark, pts)
@@ -44,12 +43,28 @@ def test_silhouette_exact_and_sampled_match_brute_force(spark):
     assigned = cl.assign_clusters(df, centres)
     labels = np.array([r.cluster for r in assigned.orderBy("customer_id").collect()])
     expected = brute_silhouette(pts, labels)
-    exact = cl.silhouette(assigned, anchors=None, block_size=17).first()
+    monkeypatch.setattr(cl, "BLOCK_CUSTOMERS", 17)
+    exact = cl.silhouette(assigned, anchors=None).first()
     assert exact.silhouette == pytest.approx(expected, rel=1e-9)
     sampled = cl.silhouette(assigned, anchors=50).first()
     assert sampled.anchors == 50 and abs(sampled.silhouette - expected) < 0.1
-    batch = kmeans.silhouettes(df, {0: np.array(centres, dtype=float)}, anchors=1000)
-    assert batch[0] == pytest.approx(expected, rel=1e-9)
+
+
+def test_silhouette_covers_more_than_two_thousand_customers(spark):
+    rng = np.random.default_rng(3)
+    pts = np.vstack([rng.normal(c, 1.0, size=(1100, 2)) for c in [(0, 0), (4, 1)]])
+    assigned = cl.assign_clusters(scaled_frame(spark, pts), [[0, 0], [4, 1]])
+    labels = np.array([r.cluster for r in assigned.orderBy("customer_id").collect()])
+    found = cl.silhouette(assigned).first()
+    assert found.customers == found.anchors == 2200
+    assert found.silhouette == pytest.approx(brute_silhouette(pts, labels), rel=1e-9)
+
+
+def test_fewer_distinct_customers_than_clusters(spark):
+    df = scaled_frame(spark, [(0, 0), (0, 0), (1, 0), (5, 5)])
+    fit = cl.fit_kmeans(df, k=8, restarts=2)
+    assert sorted(map(tuple, fit.centroids)) == [(0, 0), (1, 0), (5, 5)] and fit.inertia == pytest.approx(0)
+    assert cl.silhouette(cl.assign_clusters(df, [[0, 0]]), anchors=3).first().asDict() == {"silhouette": None, "anchors": 3, "customers": 4, "clusters": 1}
 
 
 def test_sweep_recovers_three_separated_groups(spark):
