@@ -130,7 +130,8 @@ def fit_many(scaled: DataFrame, ks: Sequence[int], restarts: int = 10, seed: int
     distinct = scaled.select(*zc).distinct().count()
     if not distinct:
         return {}
-    points = scaled.select(array_to_vector(F.array(*zc)).alias("features")).persist(StorageLevel.MEMORY_AND_DISK)
+    # Rebalanced, so that a small table is one task in each of the many steps.
+    points = scaled.select(array_to_vector(F.array(*zc)).alias("features")).hint("rebalance").persist(StorageLevel.MEMORY_AND_DISK)
 
     def fit(k: int, restart: int) -> KMeansFit:
         if min(k, distinct) == 1:
