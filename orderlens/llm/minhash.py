@@ -42,6 +42,7 @@ BANDS, ROWS = 50, 6
 BINS = BANDS * ROWS
 THRESHOLD_PERCENT = 75
 SINGLE_TURNS = 3
+FEW_PAIRS = 100_000
 
 
 def probe_order() -> np.ndarray:
@@ -193,13 +194,21 @@ def _star_candidates(members: DataFrame, turn: int) -> tuple[DataFrame, DataFram
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs whose full shingle sets reach the threshold."""
+    """The pairs whose full shingle sets reach the threshold.
+
+    Later turns have few pairs; they then go to the sets, instead of all sets
+    being shuffled again.
+    """
+    pairs = pairs.checkpoint()
+    send = F.broadcast if pairs.count() <= FEW_PAIRS else (lambda table: table)
+    asked = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
+    sets = sets.join(send(asked), "doc", "left_semi")
     left = sets.select(F.col("doc").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("doc").alias("b"), F.col("shingles").alias("of_b"))
     common = F.size(F.array_intersect("of_a", "of_b"))
     total = F.size("of_a") + F.size("of_b")
     return (
-        pairs.join(left, "a")
+        left.join(send(pairs), "a")
         .join(right, "b")
         .select("a", "b", common.alias("common"), total.alias("total"))
         .where(100 * F.col("common") >= THRESHOLD_PERCENT * (F.col("total") - F.col("common")))
