@@ -10,11 +10,14 @@ similarity of 0.75 or more.  The steps:
 2. Documents with equal sets become one entry, so groups of copies cost one
    row from here on.
 3. Bands of the signature put entries into buckets.  In a bucket, members are
-   compared with a hub only (a star), never all with all.  A bucket whose
-   members still fall into different components gets new hubs, more in every
-   round, until it holds one component or every pair that could link two
-   components was compared.
-4. Every candidate pair is confirmed on the full shingle sets.
+   compared with a hub only (a star), never all with all.  The first hub is the
+   member that shares most buckets with others: the original of many copies.
+4. Buckets whose members still fall into different components mostly hold
+   documents that share a frequent passage.  Most of these are ruled out by the
+   number of their shingles that occur in any other component.  The others get
+   new hubs, more in every turn, until each bucket holds one component or every
+   pair that could link two components was compared.
+5. Every candidate pair is confirmed on the full shingle sets.
 
 With 50 bands of 6 values a pair at the threshold shares no bucket with
 probability (1 - 0.75^6)^50, about 1 in 18,000.
@@ -41,7 +44,8 @@ ship_with_tasks(__name__)
 BANDS, ROWS = 50, 6
 BINS = BANDS * ROWS
 THRESHOLD_PERCENT = 75
-SINGLE_TURNS = 3
+SINGLE_TURNS = 2
+MORE_HUBS = 64
 FEW_PAIRS = 100_000
 
 
@@ -138,18 +142,24 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def _shared_buckets(entries: DataFrame) -> DataFrame:
-    """Bucket memberships (bucket, doc, n) in buckets with at least two entries."""
+    """Bucket memberships in buckets with at least two entries.
+
+    ``fame`` is the number of entries that a document meets in all its buckets.
+    """
     placed = entries.select(F.explode("bands").alias("bucket"), "doc", "n")
-    shared = placed.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1").select("bucket")
-    return placed.join(shared, "bucket").checkpoint()
+    shared = placed.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
+    found = placed.join(shared, "bucket").groupBy("doc", "n").agg(F.collect_list("bucket").alias("buckets"), F.sum("members").alias("fame")).checkpoint()
+    return found.select(F.explode("buckets").alias("bucket"), "doc", "n", "fame")
 
 
 def _linked(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Components (node, component_id) of the entries that share buckets."""
     links = members.select(F.col("doc").alias("a"), F.col("doc").alias("b")).limit(0)
     components = connected_components(links)
-    members = members.select("bucket", "doc", "n", F.col("doc").alias("component"), F.lit(1).cast("long").alias("size"))
+    members = members.select("*", F.col("n").alias("common"), F.col("doc").alias("component"), F.lit(1).cast("long").alias("size"))
     for turn in count():
+        if turn == SINGLE_TURNS:
+            members = _possible(members, sets)
         pairs, left = _star_candidates(members, turn)
         confirmed = _confirmed(pairs, sets).checkpoint()
         if not confirmed.isEmpty():
@@ -158,39 +168,61 @@ def _linked(members: DataFrame, sets: DataFrame) -> DataFrame:
         sizes = components.groupBy("component_id").agg(F.count("*").alias("members"))
         known = components.join(sizes, "component_id")
         members = left.join(known, left["doc"] == known["node"], "left").select(
-            "bucket", "doc", "n", F.coalesce("component_id", "doc").alias("component"), F.coalesce("members", F.lit(1)).alias("size")
+            *left.columns, F.coalesce("component_id", "doc").alias("component"), F.coalesce("members", F.lit(1)).alias("size")
         )
-        spread = members.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-        members = members.join(spread.where("lo < hi").select("bucket"), "bucket").checkpoint()
+        members = _spanning(members, "bucket").checkpoint()
         if members.isEmpty():
             return components
 
 
+def _spanning(rows: DataFrame, key: str) -> DataFrame:
+    """Rows whose key occurs in more than one component."""
+    spread = rows.groupBy(key).agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
+    return rows.join(spread.where("lo < hi").select(key), key)
+
+
+def _possible(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Memberships of documents that may have a partner in another component.
+
+    ``common`` becomes the number of a document's shingles that occur in other
+    components: no partner there shares more.
+    """
+    docs = members.select("doc", "component").distinct()
+    shingles = sets.join(docs, "doc").select("doc", "component", F.explode("shingles").alias("shingle"))
+    common = _spanning(shingles, "shingle").groupBy("doc").agg(F.count("*").alias("common"))
+    members = members.drop("common").join(common, "doc").where(100 * F.col("common") >= THRESHOLD_PERCENT * F.col("n"))
+    return _spanning(members, "bucket").checkpoint()
+
+
 def _star_candidates(members: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
     """Pairs of members with hubs of their buckets, and the memberships that are left for later turns.
 
     Hubs come from the largest component of a bucket, so that only members
-    outside it are compared.  Pairs whose set sizes rule out the threshold are
-    left out.  In the first turns every member meets one hub, the first of
-    those in all its buckets: this joins most of a large group at the cost of
-    one pair for each member.  Later, hubs meet everyone in their bucket and
-    are done; their number grows eightfold with each turn.
+    outside it are compared.  Pairs that cannot reach the threshold by the
+    sizes of their sets and of what they may have in common are left out.  In
+    the first turns every member meets one hub, the first of those in all its
+    buckets: this joins most of a large group at the cost of one pair for each
+    member.  Later, hubs meet everyone in their bucket and are done; their
+    number grows with each turn.
     """
-    parts = 8 ** max(0, turn - SINGLE_TURNS)
-    rank = F.struct("size", F.xxhash64("doc", F.lit(turn)).alias("order"), "doc", "n", "component")
+    parts = MORE_HUBS ** max(0, turn - SINGLE_TURNS)
+    order = F.col("fame") if turn == 0 else F.xxhash64("doc", F.lit(turn))
+    rank = F.struct("size", order.alias("order"), "doc", "n", "common", "component")
     chosen = (
         members.groupBy("bucket", F.pmod(F.xxhash64("doc"), F.lit(parts)).alias("part"))
         .agg(F.max(rank).alias("hub"))
-        .select("bucket", F.col("hub.doc").alias("hub"), F.col("hub.n").alias("hub_n"), F.col("hub.component").alias("hub_component"), F.struct("hub.size", "hub.order").alias("rank"))
+        .select("bucket", "hub")
     )
-    small, large = F.least("n", "hub_n"), F.greatest("n", "hub_n")
-    met = members.join(chosen, "bucket").where((F.col("component") != F.col("hub_component")) & (100 * small >= THRESHOLD_PERCENT * large))
+    most = F.least("n", "common", "hub.n", "hub.common")
+    reachable = 100 * most >= THRESHOLD_PERCENT * (F.col("n") + F.col("hub.n") - most)
+    met = members.join(chosen, "bucket").where((F.col("component") != F.col("hub.component")) & reachable)
     left = members
     if turn < SINGLE_TURNS:
-        met = met.groupBy("doc").agg(F.max(F.struct("rank", "hub")).alias("first")).select("doc", "first.hub")
+        met = met.groupBy("doc").agg(F.max("hub").alias("hub"))
     else:
-        left = members.join(chosen.select("bucket", F.col("hub").alias("doc")), ["bucket", "doc"], "left_anti")
-    return met.select(F.least("doc", "hub").alias("a"), F.greatest("doc", "hub").alias("b")).distinct(), left.select("bucket", "doc", "n")
+        left = members.join(chosen.select("bucket", "hub.doc"), ["bucket", "doc"], "left_anti")
+    pairs = met.select(F.least("doc", "hub.doc").alias("a"), F.greatest("doc", "hub.doc").alias("b")).distinct()
+    return pairs, left.select("bucket", "doc", "n", "fame", "common")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
