@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.llm.tables import free_unused
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Smallest reachable node of every linked node.
@@ -28,6 +30,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     )
     while not _is_star(edges):
         edges = _small_star(_large_star(edges)).checkpoint()
+        free_unused(edges.sparkSession)
     members = edges.select(F.col("a").alias("node"), F.col("b").alias("component_id"))
     roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component_id")).distinct()
     return members.union(roots)

@@ -14,10 +14,9 @@ similarity of 0.75 or more.  The steps:
    member that shares most buckets with others: the original of many copies.
 4. Buckets whose members still fall into different components mostly hold
    documents that share a frequent passage.  Most of these are ruled out by the
-   number of their shingles that occur in any other component.  The others get
-   new hubs, more in every turn, until each bucket holds one component or every
-   pair that could link two components was compared.
-5. Every candidate pair is confirmed on the full shingle sets.
+   number of their shingles that occur in any other component.  The others are
+   compared in blocks with all documents that could link two components.
+5. Every link is confirmed on the full shingle sets.
 
 With 50 bands of 6 values a pair at the threshold shares no bucket with
 probability (1 - 0.75^6)^50, about 1 in 18,000.
@@ -26,11 +25,10 @@ probability (1 - 0.75^6)^50, about 1 in 18,000.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.batches import slices
@@ -44,8 +42,10 @@ ship_with_tasks(__name__)
 BANDS, ROWS = 50, 6
 BINS = BANDS * ROWS
 THRESHOLD_PERCENT = 75
-SINGLE_TURNS = 2
-MORE_HUBS = 64
+STAR_TURNS = 2
+BLOCK_DOCS = 512
+BLOCK_SHINGLES = 2_000_000
+COLUMNS = 4096
 FEW_PAIRS = 100_000
 
 
@@ -154,25 +154,28 @@ def _shared_buckets(entries: DataFrame) -> DataFrame:
 
 def _linked(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Components (node, component_id) of the entries that share buckets."""
-    links = members.select(F.col("doc").alias("a"), F.col("doc").alias("b")).limit(0)
-    components = connected_components(links)
-    members = members.select("*", F.col("n").alias("common"), F.col("doc").alias("component"), F.lit(1).cast("long").alias("size"))
-    for turn in count():
-        if turn == SINGLE_TURNS:
-            members = _possible(members, sets)
-        pairs, left = _star_candidates(members, turn)
-        confirmed = _confirmed(pairs, sets).checkpoint()
-        if not confirmed.isEmpty():
-            links = links.union(confirmed)
-            components = connected_components(links)
+    components = connected_components(members.select(F.col("doc").alias("a"), F.col("doc").alias("b")).limit(0))
+    members = members.withColumns({"component": F.col("doc"), "size": F.lit(1).cast("long")})
+    for turn in range(STAR_TURNS):
+        components = _with_links(components, _confirmed(_star_candidates(members, turn), sets))
         sizes = components.groupBy("component_id").agg(F.count("*").alias("members"))
         known = components.join(sizes, "component_id")
-        members = left.join(known, left["doc"] == known["node"], "left").select(
-            *left.columns, F.coalesce("component_id", "doc").alias("component"), F.coalesce("members", F.lit(1)).alias("size")
+        members = members.drop("component", "size").join(known, members["doc"] == known["node"], "left").select(
+            "bucket", "doc", "n", "fame", F.coalesce("component_id", "doc").alias("component"), F.coalesce("members", F.lit(1)).alias("size")
         )
         members = _spanning(members, "bucket").checkpoint()
         if members.isEmpty():
             return components
+    members = _possible(members, sets)
+    return components if members.isEmpty() else _with_links(components, _links_in_blocks(members, sets))
+
+
+def _with_links(components: DataFrame, links: DataFrame) -> DataFrame:
+    """Components after adding links between their documents."""
+    links = links.checkpoint()
+    if links.isEmpty():
+        return components
+    return connected_components(components.select(F.col("node").alias("a"), F.col("component_id").alias("b")).union(links))
 
 
 def _spanning(rows: DataFrame, key: str) -> DataFrame:
@@ -184,52 +187,106 @@ def _spanning(rows: DataFrame, key: str) -> DataFrame:
 def _possible(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Memberships of documents that may have a partner in another component.
 
-    ``common`` becomes the number of a document's shingles that occur in other
-    components: no partner there shares more.
+    No partner there shares more shingles than occur in other components.
     """
     docs = members.select("doc", "component").distinct()
     shingles = sets.join(docs, "doc").select("doc", "component", F.explode("shingles").alias("shingle"))
     common = _spanning(shingles, "shingle").groupBy("doc").agg(F.count("*").alias("common"))
-    members = members.drop("common").join(common, "doc").where(100 * F.col("common") >= THRESHOLD_PERCENT * F.col("n"))
+    members = members.join(common, "doc").where(100 * F.col("common") >= THRESHOLD_PERCENT * F.col("n"))
     return _spanning(members, "bucket").checkpoint()
 
 
-def _star_candidates(members: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
-    """Pairs of members with hubs of their buckets, and the memberships that are left for later turns.
+def _star_candidates(members: DataFrame, turn: int) -> DataFrame:
+    """Pairs of members with hubs of their buckets.
 
     Hubs come from the largest component of a bucket, so that only members
-    outside it are compared.  Pairs that cannot reach the threshold by the
-    sizes of their sets and of what they may have in common are left out.  In
-    the first turns every member meets one hub, the first of those in all its
-    buckets: this joins most of a large group at the cost of one pair for each
-    member.  Later, hubs meet everyone in their bucket and are done; their
-    number grows with each turn.
+    outside it are compared.  Every member meets one hub, the first of those in
+    all its buckets: this joins most of a large group at the cost of one pair
+    for each member.  Pairs whose sizes rule out the threshold are left out.
     """
-    parts = MORE_HUBS ** max(0, turn - SINGLE_TURNS)
     order = F.col("fame") if turn == 0 else F.xxhash64("doc", F.lit(turn))
-    rank = F.struct("size", order.alias("order"), "doc", "n", "common", "component")
-    chosen = (
-        members.groupBy("bucket", F.pmod(F.xxhash64("doc"), F.lit(parts)).alias("part"))
-        .agg(F.max(rank).alias("hub"))
-        .select("bucket", "hub")
+    hubs = members.groupBy("bucket").agg(F.max(F.struct("size", order.alias("order"), "doc", "n", "component")).alias("hub"))
+    reachable = 100 * F.least("n", "hub.n") >= THRESHOLD_PERCENT * F.greatest("n", "hub.n")
+    met = members.join(hubs, "bucket").where((F.col("component") != F.col("hub.component")) & reachable)
+    met = met.groupBy("doc").agg(F.max("hub").alias("hub"))
+    return met.select(F.least("doc", "hub.doc").alias("a"), F.greatest("doc", "hub.doc").alias("b")).distinct()
+
+
+def _links_in_blocks(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) that join the components of documents with shared buckets.
+
+    Documents connected by buckets form a group.  Those outside its largest
+    component are its outsiders.  A group is cut into blocks of bounded size,
+    and each block of outsiders meets every block: a document's shingles travel
+    once for each block it meets, not once for each partner.
+    """
+    first = members.groupBy("bucket").agg(F.min("doc").alias("first"))
+    groups = connected_components(members.join(first, "bucket").select(F.col("doc").alias("a"), F.col("first").alias("b")))
+    docs = members.select("doc", "n", "component").distinct().join(groups, F.col("doc") == F.col("node"))
+    docs = docs.select("doc", "n", "component", F.col("component_id").alias("group")).checkpoint()
+    parts = docs.groupBy("group", "component").agg(F.count("*").alias("docs"), F.sum("n").alias("shingles"))
+    main = F.max(F.struct("docs", "component", "shingles"))
+
+    def blocks(rows: Column, shingles: Column) -> Column:
+        return F.ceil(F.greatest(rows / BLOCK_DOCS, shingles / BLOCK_SHINGLES)).cast("int")
+
+    parts = parts.groupBy("group").agg(main.alias("main"), F.sum("docs").alias("docs"), F.sum("shingles").alias("shingles")).select(
+        "group",
+        F.col("main.component").alias("main"),
+        blocks(F.col("main.docs"), F.col("main.shingles")).alias("inner"),
+        blocks(F.col("docs") - F.col("main.docs"), F.col("shingles") - F.col("main.shingles")).alias("outer"),
     )
-    most = F.least("n", "common", "hub.n", "hub.common")
-    reachable = 100 * most >= THRESHOLD_PERCENT * (F.col("n") + F.col("hub.n") - most)
-    met = members.join(chosen, "bucket").where((F.col("component") != F.col("hub.component")) & reachable)
-    left = members
-    if turn < SINGLE_TURNS:
-        met = met.groupBy("doc").agg(F.max("hub").alias("hub"))
-    else:
-        left = members.join(chosen.select("bucket", "hub.doc"), ["bucket", "doc"], "left_anti")
-    pairs = met.select(F.least("doc", "hub.doc").alias("a"), F.greatest("doc", "hub.doc").alias("b")).distinct()
-    return pairs, left.select("bucket", "doc", "n", "fame", "common")
+    inside, spread = F.col("component") == F.col("main"), F.xxhash64("doc")
+    block = F.when(inside, F.col("outer") + F.pmod(spread, "inner")).otherwise(F.pmod(spread, "outer")).cast("int")
+    met = F.when(inside, F.col("outer")).otherwise(F.col("outer") + F.col("inner")) - 1
+    dealt = docs.join(parts, "group").select("doc", "component", "group", block.alias("block"), F.explode(F.sequence(F.lit(0), met)).alias("other"))
+    dealt = dealt.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other")
+    return dealt.join(sets, "doc").groupBy("group", "low", "high").applyInArrow(_compare_blocks, "a long, b long")
+
+
+def _compare_blocks(rows: pa.Table) -> pa.Table:
+    """Links between the documents of two blocks, as one link from each linked document to the smallest it reaches."""
+    docs, component, block, low, high = (rows.column(c).to_numpy() for c in ("doc", "component", "block", "low", "high"))
+    sets = rows.column("shingles").combine_chunks()
+    sizes = sets.value_lengths().to_numpy().astype(np.int64)
+    left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+    common = shared_shingles(sets.flatten().to_numpy(), sizes, left, right)
+    total = sizes[left][:, None] + sizes[right]
+    near = (100 * common >= THRESHOLD_PERCENT * (total - common)) & (component[left][:, None] != component[right])
+    a, b = np.nonzero(near)
+    a, b, root = left[a], right[b], docs.copy()
+    while True:
+        before = root.copy()
+        np.minimum.at(root, a, root[b])
+        np.minimum.at(root, b, root[a])
+        if (root == before).all():
+            break
+    linked = root != docs
+    return pa.table({"a": docs[linked], "b": root[linked]})
+
+
+def shared_shingles(shingles: np.ndarray, sizes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Number of shingles that each left set has in common with each right set, other than itself."""
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    order = np.argsort(shingles, kind="stable")
+    owner, new = owner[order], np.diff(shingles[order], prepend=shingles[order][:1]) != 0
+    code = np.cumsum(new)
+    repeated = np.bincount(code)[code] > 1
+    owner, code = owner[repeated], code[repeated]
+    code = np.cumsum(np.diff(code, prepend=code[:1]) != 0)
+    common = np.zeros((len(left), len(right)), np.int64)
+    for start in range(0, code[-1] + 1 if len(code) else 0, COLUMNS):
+        here = slice(*np.searchsorted(code, [start, start + COLUMNS]))
+        has = np.zeros((len(sizes), COLUMNS), np.float32)
+        has[owner[here], code[here] - start] = 1
+        common += (has[left] @ has[right].T).astype(np.int64)
+    return common
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose full shingle sets reach the threshold.
 
-    Later turns have few pairs; they then go to the sets, instead of all sets
-    being shuffled again.
+    Few pairs go to the sets, instead of all sets being shuffled.
     """
     pairs = pairs.checkpoint()
     send = F.broadcast if pairs.count() <= FEW_PAIRS else (lambda table: table)

@@ -1,9 +1,11 @@
 """Near-duplicates, language, mixing and packing of documents."""
 
+import random
 import re
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,6 +56,33 @@ def test_near_duplicates_match_brute_force(spark):
     assert found == brute_force(texts)
 
 
+def test_copies_around_the_threshold_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "BLOCK_DOCS", 8)
+    monkeypatch.setattr(minhash, "COLUMNS", 64)
+    compared, in_blocks = [], minhash._links_in_blocks
+    monkeypatch.setattr(minhash, "_links_in_blocks", lambda *a: compared.append(1) or in_blocks(*a))
+    draw, texts = random.Random(5), {}
+    for doc in range(150):
+        text = words(0, 80)
+        for place in draw.sample(range(80), draw.choice([1, 2, 3])):
+            text[place] = f"x{draw.randrange(3)}"
+        texts[doc] = " ".join(text)
+    found = near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    expected = brute_force(texts)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected
+    assert compared and len({component for _, component in expected.values()}) > 1
+
+
+def test_shared_shingles_match_set_intersections(monkeypatch):
+    monkeypatch.setattr(minhash, "COLUMNS", 3)
+    sets = [[1, 5, 9, -4], [5], [-4, 1, 7, 9, 20], [], [30]]
+    flat, sizes = np.array(sum(sets, []), np.int64), np.array([len(s) for s in sets])
+    found = minhash.shared_shingles(flat, sizes, np.arange(3), np.arange(3, 5))
+    assert found.tolist() == [[0, 0], [0, 0], [0, 0]]
+    found = minhash.shared_shingles(flat, sizes, np.array([0, 1]), np.array([2, 3, 4]))
+    assert found.tolist() == [[len(set(sets[a]) & set(sets[b])) for b in (2, 3, 4)] for a in (0, 1)]
+
+
 def test_near_duplicates_of_nothing_and_of_rows_without_id(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates(empty).count() == 0
