@@ -125,7 +125,7 @@ def _fit_fixed_k(spark: SparkSession, data_dir: str, k: int = FIXED_K, restarts:
     return context._memo(spark, data_dir, f"fit_{k}_{restarts}_{seed}", build)
 
 
-def fit_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_kmeans(spark: SparkSession, data_dir: str, k: int = FIXED_K, restarts: int = RESTARTS, seed: int = SEED) -> DataFrame:
     scaled = _scaled(spark, data_dir)
     return cl.centroid_table(spark, scaled, _fit_fixed_k(spark, data_dir, k, restarts, seed))
 
