@@ -25,6 +25,8 @@ ship_with_tasks(__name__)
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # Elements whose content is not shown.
 UNSEEN = {"head", "script", "style", "template", "noscript", "iframe", "object", "audio", "video", "canvas", "datalist", "title"}
+# Elements that may stand in a head; any other, or text, ends a head left open.
+IN_HEAD = {"title", "meta", "link", "base", "style", "script", "noscript", "noframes", "template"}
 # Elements set apart by a blank line, and those that only begin on a new line.
 SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "table", "pre", "blockquote", "figure"}
 LINED = {
@@ -86,7 +88,14 @@ class PageText(HTMLParser):
         self.tables: list[list[list[Flow]]] = []
         self.lists: list[int | None] = []
 
+    def end_head(self) -> None:
+        """End a head whose end tag is left out, when something stands in it that belongs to the body."""
+        if self.open and self.open[-1] == "head":
+            self.end_from(len(self.open) - 1)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self.end_head()
         ended, within = ENDS.get(tag, (set(), set()))
         if tag in SPACED or tag in LINED:
             ended, within = ended | {"p"}, within | {"td", "th", "table", "button"}
@@ -168,6 +177,8 @@ class PageText(HTMLParser):
                 self.flows[-1].apart = True
 
     def handle_data(self, data: str) -> None:
+        if data.strip(" \t\n\r\f"):
+            self.end_head()
         if self.unseen_from is not None:
             return
         if "pre" in self.open:

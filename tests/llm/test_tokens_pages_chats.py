@@ -78,6 +78,9 @@ def test_edits_of_odd_rows(spark, tokenizer):
         ("", ""),
         ("<p>One <b>two</b><p>Three<br>four", "One two\n\nThree\nfour"),
         ("<head><title>no</title></head><body>a<script>var t='</p>'</script>b<div hidden>c<p>d</div><span style='display: none'>e</span>", "ab"),
+        ("<html><head><title>x</title><p>Hello", "Hello"),
+        ("<head>\n<meta charset=utf-8><style>p {}</style><noscript><p>no</noscript>\n<img src=a>One<p>two</head> three", "One\n\ntwo three"),
+        ("<head><title>x</title> Hello <b>you</b>", "Hello you"),
         ("<ul><li>a<ol><li>x<li>y</ol><li>b</ul>", "-  a\n   1. x\n   2. y\n-  b"),
         ("<table><tr><th>Name<th>N<tr><td>Al<td>1<tr></table>z", "Name  N\nAl    1\n\nz"),
         ("<pre>  a\n    b</pre>", "  a\n    b"),
