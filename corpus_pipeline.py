@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 from orderlens.llm.language import UNKNOWN, classifier, train
 from orderlens.llm.minhash import near_duplicates
 from orderlens.llm.mixing import mixed_documents
-from orderlens.llm.packing import pack
-from orderlens.llm.words import word_count
+from orderlens.llm.packing import pack_texts
 from orderlens.sources.storage import shared_root
 
 LEAST_LANGUAGE_SCORE = 0.5
@@ -46,8 +45,8 @@ def weighted_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def packed_samples(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each document lies in the training samples."""
-    return pack(docs.select("doc_id", word_count().alias("length")))
+    """The texts of the training samples, and where each comes from and lies in its sample."""
+    return pack_texts(docs)
 
 
 STAGES = [

@@ -187,19 +187,20 @@ def _stream(sizes: DataFrame, sources: DataFrame, seed: int, levels: int) -> Dat
 
 
 def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """The documents of the mix as rows, with all columns of ``docs``.
+    """The documents of the mix as rows, with all columns of ``docs`` and ``first_word``.
 
     A document that is taken twice appears twice; one that the mix cuts has
     only the words taken, joined by blanks, and ``n_chars`` follows if present.
+    ``first_word`` is the place in the document of the first word taken.
     """
     _, pieces = mix(docs.select("doc_id", "source", word_count().alias("size")), seed)
-    taken = pieces.select("doc_id", F.col("first_word").alias("_first"), F.col("words").alias("_words"))
+    taken = pieces.select("doc_id", "first_word", F.col("words").alias("_words"))
     rows = docs.join(taken, "doc_id")
     whole = F.col("_words") == word_count()
-    rows = rows.withColumn("text", F.when(whole, F.col("text")).otherwise(word_range("text", "_first", "_words")))
+    rows = rows.withColumn("text", F.when(whole, F.col("text")).otherwise(word_range("text", "first_word", "_words")))
     if "n_chars" in docs.columns:
         rows = rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return rows.select(*docs.columns)
+    return rows.select(*docs.columns, "first_word")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,11 +19,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.tables import read
-from orderlens.llm.words import word_count
+from orderlens.llm.words import word_count, word_runs
 from orderlens.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -31,6 +31,7 @@ ship_with_tasks(__name__)
 LENGTHS = (512, 1024, 2048, 4096, 8192)
 MODEL_WIDTH = 4096
 BLOCK_ROWS = 50_000
+BLOCK_BYTES = 64 << 20
 
 
 def bin_cost(length: int, width: int = MODEL_WIDTH) -> float:
@@ -96,12 +97,41 @@ def pack(sequences: DataFrame, lengths: tuple[int, ...] = LENGTHS) -> DataFrame:
     (where the piece begins in the sample).  A null or empty sequence gives one
     row with 0 words and no sample.
     """
-    lengths = tuple(sorted(lengths))
-    most = lengths[-1]
+    most = max(lengths)
     size = F.coalesce(F.col("length"), F.lit(0)).cast("long")
-    cut = F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(size - 1, F.lit(0)), F.lit(most).cast("long")))
-    pieces = sequences.select("doc_id", size.alias("length"), cut.alias("start"))
-    pieces = pieces.select("doc_id", "start", F.least(F.col("length") - F.col("start"), F.lit(most)).cast("long").alias("words"))
+    pieces = sequences.select("doc_id", size.alias("length"), F.explode(_cuts(size, most)).alias("start"))
+    return _fill(pieces.select("doc_id", "start", _words_from("start", most)), lengths)
+
+
+def pack_texts(docs: DataFrame, lengths: tuple[int, ...] = LENGTHS) -> DataFrame:
+    """Pack texts into samples, with words as the unit of length.
+
+    ``docs`` has ``doc_id``, ``text`` and ``first_word``, the place in the
+    document where the text begins.  Returns the columns of :func:`pack`, where
+    ``start`` counts from the beginning of the document, and each piece's
+    ``text``, so that a sample is complete in itself.
+    """
+    most = max(lengths)
+    sized = docs.select("doc_id", "text", "first_word", word_count().alias("length"))
+    texts = F.when(F.col("length") <= most, F.array("text")).otherwise(word_runs("text", most))
+    parts = F.explode(F.arrays_zip(_cuts(F.col("length"), most).alias("at"), texts.alias("text")))
+    pieces = sized.select("doc_id", "first_word", "length", parts.alias("part"))
+    start = (F.col("first_word") + F.col("part.at")).alias("start")
+    return _fill(pieces.select("doc_id", start, _words_from("part.at", most), "part.text"), lengths)
+
+
+def _cuts(size: Column, most: int) -> Column:
+    """Where the pieces of a sequence begin; one piece for an empty sequence."""
+    return F.sequence(F.lit(0).cast("long"), F.greatest(size - 1, F.lit(0)), F.lit(most).cast("long"))
+
+
+def _words_from(start: str, most: int) -> Column:
+    return F.least(F.col("length") - F.col(start), F.lit(most)).cast("long").alias("words")
+
+
+def _fill(pieces: DataFrame, lengths: tuple[int, ...]) -> DataFrame:
+    """Add ``sample``, ``sample_length`` and ``place`` to pieces of ``words`` words."""
+    lengths = tuple(sorted(lengths))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 33
@@ -119,15 +149,16 @@ def pack(sequences: DataFrame, lengths: tuple[int, ...] = LENGTHS) -> DataFrame:
             columns = [pa.array(x, mask=x < 0) for x in (sample, length, place)]
             yield from pa.Table.from_arrays([*block.columns, *columns], [*block.column_names, "sample", "sample_length", "place"]).combine_chunks().to_batches()
 
-    return pieces.mapInArrow(run, "doc_id long, start long, words long, sample long, sample_length long, place long")
+    schema = ", ".join(f"{name} {kind}" for name, kind in pieces.dtypes)
+    return pieces.mapInArrow(run, f"{schema}, sample long, sample_length long, place long")
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The rows of all batches in tables of about ``BLOCK_ROWS`` rows."""
+    """The rows of all batches in tables of about ``BLOCK_ROWS`` rows or ``BLOCK_BYTES`` bytes."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
         held.append(batch)
-        if sum(map(len, held)) >= BLOCK_ROWS:
+        if sum(map(len, held)) >= BLOCK_ROWS or sum(batch.nbytes for batch in held) >= BLOCK_BYTES:
             yield pa.Table.from_batches(held)
             held = []
     if held:

@@ -9,12 +9,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from orderlens.llm import minhash
 from orderlens.llm.components import connected_components
 from orderlens.llm.language import UNKNOWN, classifier, document_languages, train
 from orderlens.llm.minhash import near_duplicates
 from orderlens.llm.mixing import mix, mixed_documents, source_mix, split_quotas, targets
-from orderlens.llm.packing import best_fit, pack, pack_block
+from orderlens.llm.packing import best_fit, pack, pack_block, pack_texts
 from orderlens.llm.shingles import shingle_sets, word_hashes
 
 DOCS = "doc_id long, text string, lang string, source string"
@@ -185,5 +186,25 @@ def test_packing_shrinks_bins_and_keeps_every_word(spark):
         assert sum(n for _, n in own) <= sample[1]
 
 
+def test_samples_hold_the_words_of_documents_that_the_mix_cuts(spark, monkeypatch):
+    monkeypatch.setattr("orderlens.llm.mixing.SHARD_WORDS", 2_000)
+    texts = {doc: words(doc * 100_000, 700) for doc in range(12)} | {12: words(12 * 100_000, 20_000)}
+    docs = spark.createDataFrame([(doc, "\n".join(text), "en", "s") for doc, text in texts.items()], DOCS)
+    mixed = mixed_documents(docs).checkpoint()
+    assert mixed.where("first_word > 0").count() > 0
+    rows = corpus_pipeline.packed_samples(spark, mixed, "").collect()
+    assert all(r.text.split() == texts[r.doc_id][r.start : r.start + r.words] for r in rows)
+    taken = Counter(word for r in rows for word in r.text.split())
+    assert set(taken) == {word for text in texts.values() for word in text} and set(taken.values()) <= {1, 2}
+
+
+def test_packed_texts_without_words_and_longer_than_a_sample(spark):
+    long = "\n ".join(words(0, 100_000))
+    docs = spark.createDataFrame([(1, " " + long, 0), (2, "", 0), (3, None, 0)], "doc_id long, text string, first_word long")
+    rows = sorted(pack_texts(docs).collect(), key=lambda r: (r.doc_id, r.start))
+    assert "".join(r.text for r in rows[:-2]) == long and len(rows) == 13 + 2
+    assert [(r.text, r.words, r.sample) for r in rows[-2:]] == [("", 0, None), (None, 0, None)]
+
+
 def test_bands_of_a_pair_at_the_threshold():
     assert (1 - (minhash.THRESHOLD_PERCENT / 100) ** minhash.ROWS) ** minhash.BANDS < 1e-4
