@@ -191,11 +191,13 @@ def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
 
     A document that is taken twice appears twice; one that the mix cuts has
     only the words taken, joined by blanks, and ``n_chars`` follows if present.
-    ``first_word`` is the place in the document of the first word taken.
+    ``first_word`` is the place in the document of the first word taken.  The
+    rows are in order: shard by shard, each shuffled.
     """
     _, pieces = mix(docs.select("doc_id", "source", word_count().alias("size")), seed)
-    taken = pieces.select("doc_id", "first_word", F.col("words").alias("_words"))
-    rows = docs.join(taken, "doc_id")
+    taken = pieces.select("doc_id", "first_word", F.col("words").alias("_words"), F.col("shard").alias("_shard"), F.col("position").alias("_position"))
+    # By range, so that a shard is spread over several tasks and stays in one run of files.
+    rows = docs.join(taken, "doc_id").repartitionByRange("_shard", "_position").sortWithinPartitions("_shard", "_position")
     whole = F.col("_words") == word_count()
     rows = rows.withColumn("text", F.when(whole, F.col("text")).otherwise(word_range("text", "first_word", "_words")))
     if "n_chars" in docs.columns:

@@ -3,9 +3,11 @@
 import random
 import re
 from collections import Counter
+from glob import glob
 from itertools import combinations
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -186,6 +188,18 @@ def test_packing_shrinks_bins_and_keeps_every_word(spark):
         assert sum(n for _, n in own) <= sample[1]
 
 
+def test_mixed_documents_are_stored_as_shuffled_shards(spark, monkeypatch, scratch_dir):
+    monkeypatch.setattr("orderlens.llm.mixing.SHARD_WORDS", 5_000)
+    docs = spark.createDataFrame([(doc, " ".join(words(0, 300)), "en", "ab"[doc % 2]) for doc in range(60)], DOCS)
+    pieces = mix(docs.select("doc_id", "source", F.lit(300).cast("long").alias("size")))[1].collect()
+    assert len({r.shard for r in pieces}) > 1
+    expected = [(r.doc_id, r.first_word) for r in sorted(pieces, key=lambda r: (r.shard, r.position))]
+    mixed_documents(docs).write.parquet(f"{scratch_dir}/mixed")
+    files = sorted(glob(f"{scratch_dir}/mixed/part-*"))
+    stored = [(r["doc_id"], r["first_word"]) for file in files for r in pq.read_table(file, columns=["doc_id", "first_word"]).to_pylist()]
+    assert stored == expected
+
+
 def test_samples_hold_the_words_of_documents_that_the_mix_cuts(spark, monkeypatch):
     monkeypatch.setattr("orderlens.llm.mixing.SHARD_WORDS", 2_000)
     texts = {doc: words(doc * 100_000, 700) for doc in range(12)} | {12: words(12 * 100_000, 20_000)}
