@@ -28,8 +28,15 @@ LEAST_LANGUAGE_SCORE = 0.5
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language the model recognises; it learns from the labelled ones."""
-    found = classifier(spark, train(docs))("text")
+    """Documents whose language the model recognises; it learns from the labelled ones.
+
+    Without any labelled document there is no language to tell apart, and every
+    text with letters stays.
+    """
+    model = train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = classifier(spark, model)("text")
     return docs.withColumn("_found", found).where((F.col("_found.lang_pred") != UNKNOWN) & (F.col("_found.score") >= LEAST_LANGUAGE_SCORE)).drop("_found")
 
 

@@ -133,6 +133,12 @@ def test_language_accuracy_on_held_out_documents(spark, small_dir):
     assert sum(r.lang_pred == truth[r.doc_id] for r in found) >= 0.95 * len(found) > 0
 
 
+def test_texts_stay_when_no_language_is_labelled(spark):
+    docs = spark.createDataFrame([(1, "the cat", None, "s"), (2, "12 !?", None, "s"), (3, None, None, "s"), (4, "äé", None, "s")], DOCS)
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {1, 4}
+    assert corpus_pipeline.known_language(spark, docs.limit(0), "").count() == 0
+
+
 def test_targets_share_what_full_sources_cannot_give(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 100), ("c", 100), (None, 90), ("c", None)], "source string, size long")
     found = {r.source: r.target for r in targets(sizes).collect()}
