@@ -27,6 +27,20 @@ from orderlens.sources.storage import shared_root
 LEAST_LANGUAGE_SCORE = 0.5
 
 
+def distinct_rows(docs: DataFrame) -> DataFrame:
+    """The documents without repeated rows, and a ``row_id`` of their own.
+
+    It is the ``doc_id``, except where different texts share one: there it is a
+    hash of both.
+    """
+    shared = docs.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1").select("doc_id").checkpoint()
+    if shared.isEmpty():
+        return docs.withColumn("row_id", F.col("doc_id"))
+    single = docs.join(shared, "doc_id", "left_anti").withColumn("row_id", F.col("doc_id"))
+    several = docs.join(shared, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return single.unionByName(several.withColumn("row_id", F.xxhash64("doc_id", "text")))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language the model recognises; it learns from the labelled ones.
 
@@ -42,13 +56,16 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    dropped = near_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    rows = distinct_rows(docs)
+    found = near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "text"))
+    dropped = found.where(~F.col("kept")).select(F.col("doc_id").alias("row_id"))
+    return rows.join(dropped, "row_id", "left_anti").select(*docs.columns)
 
 
 def weighted_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of all sources in the amounts of their target weights."""
-    return mixed_documents(docs)
+    rows = distinct_rows(docs).withColumnsRenamed({"doc_id": "own_id", "row_id": "doc_id"})
+    return mixed_documents(rows).drop("doc_id").withColumnRenamed("own_id", "doc_id")
 
 
 def packed_samples(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -226,5 +226,18 @@ def test_packed_texts_without_words_and_longer_than_a_sample(spark):
     assert [(r.text, r.words, r.sample) for r in rows[-2:]] == [("", 0, None), (None, 0, None)]
 
 
+def test_rows_that_share_an_id_are_judged_by_their_text(spark):
+    a, b, c = (" ".join(words(start, 40)) for start in (0, 1000, 2000))
+    rows = [(3, a), (5, a), (5, b), (7, c), (7, c), (None, "x y")]
+    docs = spark.createDataFrame([(doc, text, "en", "s") for doc, text in rows], DOCS)
+    kept = corpus_pipeline.without_near_duplicates(spark, docs, "")
+    found = [(r.doc_id, r.text) for r in kept.collect()]
+    assert len(found) == 4 and {text for _, text in found} == {a, b, c, "x y"} and {(5, b), (7, c), (None, "x y")} <= set(found)
+    mixed = corpus_pipeline.weighted_mixture(spark, docs.where("doc_id in (5, 7)"), "").collect()
+    taken = Counter(word for r in mixed for word in r.text.split())
+    assert set(taken) == set(words(0, 40) + words(1000, 40) + words(2000, 40)) and sum(taken.values()) == 180
+    assert {r.doc_id for r in mixed if r.text in (a, b)} == {5}
+
+
 def test_bands_of_a_pair_at_the_threshold():
     assert (1 - (minhash.THRESHOLD_PERCENT / 100) ** minhash.ROWS) ** minhash.BANDS < 1e-4
