@@ -14,7 +14,7 @@ from orderlens.workers import ship_with_tasks
 ship_with_tasks(__name__)
 
 WHITE_SPACE = b" \t\n\v\f\r"
-FLUSH = 1 << 23
+FLUSH = 1 << 22
 
 
 @dataclass
@@ -68,7 +68,16 @@ def tallies(parts: Iterator[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarra
         held.append(part)
         size += len(part)
         if size >= FLUSH:
-            yield np.unique(np.concatenate(held), return_counts=True)
-            held, size = [], 0
+            yield _counted(held)
+            size = 0
     if size:
-        yield np.unique(np.concatenate(held), return_counts=True)
+        yield _counted(held)
+
+
+def _counted(held: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Count the numbers of several arrays, and empty the list to free its memory early."""
+    every = np.concatenate(held)
+    held.clear()
+    every.sort()
+    starts = np.flatnonzero(np.concatenate([[True], every[1:] != every[:-1]]))
+    return every[starts], np.diff(starts, append=len(every))
