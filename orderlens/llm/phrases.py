@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from orderlens.llm.batches import slices
 from orderlens.llm.coded_words import CodedWords, byte_table, coded_words, tallies
 from orderlens.llm.shingles import fold, word_hashes
-from orderlens.llm.tables import read
+from orderlens.llm.tables import free_unused, read
 from orderlens.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -78,6 +78,7 @@ def windows(docs: DataFrame, least_count: int) -> DataFrame:
     """
     table = byte_table(PIECE_ENDS)
     shared = docs.sparkSession.sparkContext.broadcast(frequent_buckets(docs, least_count))
+    free_unused(docs.sparkSession)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = shared.value
@@ -114,7 +115,9 @@ def phrase_counts(docs: DataFrame, least_count: int) -> DataFrame:
     The empty phrase holds the number of all words of the language.
     """
     level = LONGEST - F.length(F.regexp_replace(F.bin(F.grouping_id()), "0", ""))
-    sums = windows(docs, least_count).rollup("lang", *WINDOW).agg(F.sum("n").alias("f"), level.cast("int").alias("words"))
+    # Windows are counted first, so that the rollup multiplies distinct ones only.
+    counted = windows(docs, least_count).groupBy("lang", *WINDOW).agg(F.sum("n").alias("n"))
+    sums = counted.rollup("lang", *WINDOW).agg(F.sum("n").alias("f"), level.cast("int").alias("words"))
     whole = F.array(F.lit("."), *WINDOW)[F.col("words")] != ""
     kept = sums.where((F.col("words") == 0) | ((F.col("words") > 0) & whole & (F.col("f") >= least_count)))
     return kept.select("lang", F.slice(F.array(*WINDOW), F.lit(1), F.col("words")).alias("phrase"), "f")
