@@ -60,11 +60,11 @@ class Shard:
 
     first: int
     starts: np.ndarray
-    data: np.ndarray
+    data: bytes
 
     def levels(self, keys: np.ndarray, blocks: np.ndarray) -> np.ndarray:
         """Memberships found for each key."""
-        levels = np.zeros(len(keys), np.int64)
+        data, levels = np.frombuffer(self.data, np.uint8), np.zeros(len(keys), np.int64)
         start = self.starts[blocks - self.first]
         size = (self.starts[blocks - self.first + 1] - start).astype(np.uint64)
         left, level = np.arange(len(keys)), 0
@@ -72,7 +72,7 @@ class Shard:
             level += 1
             for number, place in enumerate(_places(keys[left], level, size[left])):
                 at = start[left] + place
-                held = (self.data[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
+                held = (data[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
                 found = held if number == 0 else found & held
             left = left[found]
             levels[left] = level
@@ -118,5 +118,5 @@ def share_filter(blocks: DataFrame, prefix: int) -> CountFilter:
         found = {row["block"]: row["bits"] for row in blocks.where(F.col("block").between(first, end - 1)).collect()}
         parts = [bytes(found.get(block, bytes(8))) for block in range(first, end)]
         starts = np.cumsum([0, *(8 * len(part) for part in parts)])
-        shards.append(blocks.sparkSession.sparkContext.broadcast(Shard(first, starts, np.frombuffer(b"".join(parts), np.uint8))))
+        shards.append(blocks.sparkSession.sparkContext.broadcast(Shard(first, starts, b"".join(parts))))
     return CountFilter(shards, firsts, prefix)

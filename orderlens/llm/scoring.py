@@ -34,6 +34,7 @@ ship_with_tasks(__name__)
 FREQUENT_SHARE = 2.0**-20
 LONGEST_FREQUENT_WORD = 64
 TOKENS_PER_BLOCK = 1 << 21
+SLICE_BYTES = 1 << 20
 LEVELS = 63
 #: The last bits of a key say how frequent the previous word is, or that there is none.
 ALONE = np.uint64(63)
@@ -83,9 +84,9 @@ def tokens_of(words: CodedWords, texts: int) -> Tokens:
     return Tokens(code, np.concatenate([[end], code[:-1]]), text, np.append(words.hashes, END_HASH))
 
 
-def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, CodedWords]]:
+def _texts(batches: Iterator[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, CodedWords]]:
     table = byte_table(b"")
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", limit):
         yield batch, coded_words(batch.column("text").cast(pa.binary()).to_pylist(), table)
 
 
@@ -93,7 +94,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
     """Occurrences ``n`` of every ``word`` in ``text``, with A-Z in lower case."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, words in _texts(batches):
+        for _, words in _texts(batches, 4 * SLICE_BYTES):
             n = np.bincount(words.codes, minlength=len(words.distinct))
             yield pa.RecordBatch.from_arrays([words.distinct.cast(pa.large_string()).cast(pa.string()), pa.array(n)], ["word", "n"])
 
