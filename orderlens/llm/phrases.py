@@ -5,10 +5,10 @@ in the same piece of text.  Only these longest windows are counted.  A rollup
 over the columns adds them up to the counts of all shorter phrases, because
 each occurrence of a phrase is the beginning of exactly one window.
 
-Before that, adjacent pairs of words are counted in hashed buckets.  A pair in
-a bucket below the least count is rare for certain, and so is every phrase
-that holds it: windows end there.  This saves most of the work and changes no
-result, however full the buckets are.
+Before that, two and three words in a row are counted in hashed buckets.  What
+lies in a bucket below the least count is rare for certain, and so is every
+phrase that holds it: windows end there.  This saves most of the work and
+changes no result, however full the buckets are.
 """
 
 from __future__ import annotations
@@ -33,63 +33,78 @@ LEAST_COUNT = 30
 COVERED_PERCENT = 80
 SCALE = 2_000_000
 TOP_PHRASES = 2_000
-BUCKET_BITS = 26
+#: Text bytes for each bucket, and the most buckets (as a power of two, 128 MB of bits).
+BYTES_PER_BUCKET = 12
+MOST_BUCKET_BITS = 30
 PIECE_ENDS = b".,;:!?\n\v\f\r"
 WINDOW = [f"w{i}" for i in range(1, LONGEST + 1)]
 
 
-def _pairs(words: CodedWords, langs: pa.Array) -> np.ndarray:
-    """Bucket of every word and the next one, by language."""
+def _sequences(words: CodedWords, langs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of two and of three words from each word on, by language."""
     names = langs.dictionary_encode()
     hashes, _ = word_hashes(b"\n".join(b"-" + name.encode().hex().encode() for name in names.dictionary.to_pylist()))
     lang = hashes[names.indices.to_numpy()][words.text] if len(hashes) else np.empty(0, np.uint64)
     word = words.hashes[words.codes]
-    return (fold([lang, word, np.roll(word, -1)]) >> np.uint64(64 - BUCKET_BITS)).astype(np.uint32)
+    two = fold([lang, word, np.roll(word, -1)])
+    return two, fold([two, np.roll(word, -2)])
 
 
-def frequent_buckets(docs: DataFrame, least_count: int) -> np.ndarray:
-    """For each of ``2**BUCKET_BITS`` buckets, packed as bits, whether its pairs may reach the least count."""
+def frequent_buckets(docs: DataFrame, least_count: int) -> tuple[np.ndarray, int]:
+    """Whether the sequences in each bucket may reach the least count, packed as bits, and the shift from a hash to its bucket."""
     table = byte_table(PIECE_ENDS)
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    width = min(MOST_BUCKET_BITS, max(20, (size // BYTES_PER_BUCKET).bit_length()))
+    shift = np.uint64(64 - width)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def buckets() -> Iterator[np.ndarray]:
             for batch in slices(batches, "text"):
                 words = coded_words(batch.column("text").cast(pa.binary()).to_pylist(), table)
-                yield _pairs(words, batch.column("lang"))[words.joined]
+                two, three = _sequences(words, batch.column("lang"))
+                yield (two[words.joined] >> shift).astype(np.uint32)
+                yield (three[words.joined & np.roll(words.joined, -1)] >> shift).astype(np.uint32)
 
         for bucket, n in tallies(buckets()):
             yield pa.RecordBatch.from_arrays([pa.array(bucket.astype(np.int32)), pa.array(n)], ["bucket", "n"])
 
     full = docs.mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
-    # Bits are gathered on the executors; all of them are 8 MB, whatever the input.
-    place = F.col("bucket") + 1
+    # The executors gather the bits, so that the driver gets 128 MB at most, whatever the input.
+    place = F.col("bucket").cast("long") + 1
     blocks = full.groupBy(F.bitmap_bucket_number(place).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
-    bits = np.zeros(1 << (BUCKET_BITS - 3), np.uint8)
+    bits = np.zeros(1 << (width - 3), np.uint8)
     for row in blocks.collect():
         start = (row["block"] - 1) * len(row["bits"])
         bits[start : start + len(row["bits"])] = np.frombuffer(row["bits"], np.uint8)
-    return bits
+    return bits, int(shift)
 
 
 def windows(docs: DataFrame, least_count: int) -> DataFrame:
     """The longest windows of ``lang`` and ``text`` with their count ``n``, several rows for some.
 
-    Words after the end of a piece, or after a rare pair, are empty.
+    Words after the end of a piece, or after a rare sequence, are empty.
     """
     table = byte_table(PIECE_ENDS)
     shared = docs.sparkSession.sparkContext.broadcast(frequent_buckets(docs, least_count))
     free_unused(docs.sparkSession)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = shared.value
+        bits, shift = shared.value
+
+        def frequent(hashes: np.ndarray) -> np.ndarray:
+            bucket = hashes >> np.uint64(shift)
+            return (bits[bucket >> np.uint64(3)] >> (bucket & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
         for batch in slices(batches, "text"):
             words = coded_words(batch.column("text").cast(pa.binary()).to_pylist(), table)
             if not len(words.codes):
                 continue
-            bucket = _pairs(words, batch.column("lang"))
-            follows = words.joined & (bits[bucket >> 3] >> (bucket & 7).astype(np.uint8) & 1).astype(bool)
+            two, three = _sequences(words, batch.column("lang"))
+            pair = words.joined & frequent(two)
+            triple = pair & np.roll(words.joined, -1) & frequent(three)
+            follows = [pair, triple, np.roll(triple, -1)]
             langs = batch.column("lang").dictionary_encode()
-            key, goes_on = langs.indices.to_numpy()[words.text].astype(np.int64), np.ones(len(follows), bool)
+            key, goes_on = langs.indices.to_numpy()[words.text].astype(np.int64), np.ones(len(pair), bool)
             columns = []
             for i in range(LONGEST):
                 # Positions near the end of the slice never go on, so that the wrap of roll stays unseen.
@@ -97,7 +112,8 @@ def windows(docs: DataFrame, least_count: int) -> DataFrame:
                 columns.append(column)
                 # Renumbering keeps the key of two columns within 64 bits.
                 key = np.unique(key * (len(words.distinct) + 1) + column + 1, return_inverse=True)[1]
-                goes_on = goes_on & np.roll(follows, -i)
+                if i < len(follows):
+                    goes_on = goes_on & follows[i]
             _, at, n = np.unique(key, return_index=True, return_counts=True)
             texts = words.distinct.cast(pa.large_string())
             found = [langs.dictionary.take(pa.array(langs.indices.to_numpy()[words.text[at]])).cast(pa.string())]
