@@ -6,9 +6,11 @@ from orderlens.functions.numeric import (
     DECIMAL_TYPE,
     exact_avg,
     exact_sum,
+    joined_sum,
     round2,
     round2_sum,
     safe_div,
+    sum_parts,
 )
 from orderlens.functions.calendar import month_abbrev, MONTH_ABBREVIATIONS
 
@@ -21,6 +23,8 @@ __all__ = [
     "DECIMAL_TYPE",
     "exact_avg",
     "exact_sum",
+    "joined_sum",
+    "sum_parts",
     "round2",
     "round2_sum",
     "safe_div",

@@ -31,7 +31,20 @@ def exact_sum(c: Column) -> Column:
 
     Values from 10^15 on are summed as doubles and added at the end.
     """
-    exact, large = F.sum(_decimal(c)).cast("double"), _large_sum(c)
+    return joined_sum(*sum_parts(c))
+
+
+def sum_parts(c: Column) -> tuple[Column, Column]:
+    """The sums behind :func:`exact_sum`, of ordinary and of very large values.
+
+    Sums of parts, such as running totals, add up each by itself.
+    """
+    return F.sum(_decimal(c)), _large_sum(c)
+
+
+def joined_sum(ordinary: Column, large: Column) -> Column:
+    """One double from the two sums of :func:`sum_parts`."""
+    exact = ordinary.cast("double")
     return F.when(large.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + large)
 
 

@@ -18,6 +18,11 @@ from orderlens.operators.common import not_null, rank_groups
 # Weights of the product performance score: sales, profit, margin, line count.
 PERFORMANCE_WEIGHTS = (0.3, 0.3, 0.2, 0.2)
 
+PRODUCT_METRICS = [
+    "total_sales", "avg_sales", "order_count", "total_profit", "avg_profit", "total_quantity",
+    "avg_discount", "avg_profit_margin", "revenue_per_order", "profit_per_order",
+]
+
 # Quadrant names of the growth-share matrix.
 STARS, CASH_COWS, QUESTION_MARKS, DOGS = "Stars", "Cash Cows", "Question Marks", "Dogs"
 
@@ -32,8 +37,17 @@ def mean(c: str) -> Column:
     return exact_avg(F.col(c)).cast("double")
 
 
-def product_metrics(tx: DataFrame) -> DataFrame:
-    """Rounded aggregates per (category, sub_category); per-line ratios from the rounded values."""
+def product_metrics(tx: DataFrame, extra_metrics: dict[str, Column] | None = None) -> DataFrame:
+    """Rounded aggregates per (category, sub_category); per-line ratios from the rounded values.
+
+    ``extra_metrics`` adds aggregates of the caller (name -> aggregate column
+    over the lines of a group) to the same group-by, after all other columns.
+    A name that a product metric or group already has raises a ``ValueError``.
+    """
+    extra = extra_metrics or {}
+    taken = {"category", "sub_category", *PRODUCT_METRICS} & set(extra)
+    if taken:
+        raise ValueError(f"product metrics already have {', '.join(sorted(taken))}")
     agg = (
         tx.where(not_null("category", "sub_category"))
         .groupBy("category", "sub_category")
@@ -46,14 +60,27 @@ def product_metrics(tx: DataFrame) -> DataFrame:
             round2_sum(F.coalesce(exact_sum(F.col("quantity")), F.lit(0))).alias("total_quantity"),
             round2(exact_avg(F.col("discount"))).alias("avg_discount"),
             round2(exact_avg(F.col("profit_margin"))).alias("avg_profit_margin"),
+            *[metric.alias(name) for name, metric in extra.items()],
         )
     )
-    return agg.withColumns(
+    ratios = agg.withColumns(
         {
             "revenue_per_order": safe_div(F.col("total_sales"), F.col("order_count")),
             "profit_per_order": safe_div(F.col("total_profit"), F.col("order_count")),
         }
     )
+    return ratios.select("category", "sub_category", *PRODUCT_METRICS, *extra)
+
+
+def sales_per_unit() -> Column:
+    """Sales divided by quantity over lines with a quantity; null when the quantities add up to 0."""
+    sales = F.when(F.col("quantity").isNotNull(), F.col("sales"))
+    return safe_div(exact_sum(sales), exact_sum(F.col("quantity")))
+
+
+def loss_line_pct() -> Column:
+    """Lines sold at a loss, as a percent of all lines."""
+    return safe_div(F.count_if(F.col("profit") < 0) * 100, F.count(F.lit(1)))
 
 
 def product_performance(

@@ -106,6 +106,21 @@ def quantiles_with_stats(
     return [r[-1] for r in rows]
 
 
+def order_statistics(df: DataFrame, value_col: str, ranks: Sequence[int]) -> list[float]:
+    """The values at the given 0-based ``ranks`` of the sorted non-null values.
+
+    Like :func:`exact_quantiles`, a few scans of ``df``.  Ranks beyond the
+    values raise an ``IndexError``.
+    """
+    vals = df.select(F.col(value_col).cast("double").alias("_x")).where(F.col("_x").isNotNull())
+    n, mn, mx = vals.agg(F.count("_x"), F.min("_x"), F.max("_x")).first()
+    if any(not 0 <= rank < n for rank in ranks):
+        raise IndexError(f"ranks must lie between 0 and {n - 1}")
+    targets = {rank: _Target((), rank, mn, mx, 0, n, mn if mn == mx else None, mn == mx) for rank in ranks}
+    _narrow(df.sparkSession, vals, [], targets, buckets=1024, leaf_size=4096, max_rounds=64)
+    return [targets[rank].value for rank in ranks]
+
+
 def _select(spark, vals, by, groups, probs, buckets, leaf_size, max_rounds):
     targets: dict[tuple, _Target] = {}
     plan: list[tuple[tuple, float, int, int, float]] = []

@@ -3,9 +3,10 @@ advice, the insights document and the executive summary."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.operators import baskets
 from orderlens.operators import insights as insight_ops
 from orderlens.operators import portfolio as ops
 from orderlens.operators import rankings
@@ -19,6 +20,17 @@ def product_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.product_metrics(context.tx(spark, data_dir))
 
 
+def product_custom_kpis(spark: SparkSession, data_dir: str, kpis: dict[str, Column] | None = None) -> DataFrame:
+    """Product groups with KPIs of the caller; by default sales per unit and the share of lines sold at a loss."""
+    kpis = kpis or {"sales_per_unit": ops.sales_per_unit(), "loss_line_pct": ops.loss_line_pct()}
+    metrics = ops.product_metrics(context.tx(spark, data_dir), kpis)
+    return metrics.select("category", "sub_category", "total_sales", "order_count", *kpis)
+
+
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.bought_together(context.tx(spark, data_dir))
+
+
 def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.product_performance(ops.product_metrics(context.tx(spark, data_dir)))
 

@@ -205,3 +205,52 @@ SELECT order_month, avg_sales, CAST(row_number() OVER (ORDER BY avg_sales DESC,
 FROM (SELECT order_month, avg(sales) AS avg_sales FROM tx WHERE order_month IS NOT NULL GROUP BY order_month)
 QUALIFY rank <= 3
 """
+
+PRODUCT_CUSTOM_KPIS_SQL = CLEANED_LINES_CTE + """
+SELECT category, sub_category,
+       round_even(sum(CAST(sales AS DECIMAL(38,10))), 2)::DOUBLE AS total_sales,
+       count(*) AS order_count,
+       sum(sales) FILTER (WHERE quantity IS NOT NULL) / nullif(sum(quantity), 0) AS sales_per_unit,
+       100.0 * count(*) FILTER (WHERE profit < 0) / count(*) AS loss_line_pct
+FROM tx WHERE category IS NOT NULL AND sub_category IS NOT NULL
+GROUP BY category, sub_category
+"""
+
+CUSTOMER_HISTORY_SQL = CLEANED_LINES_CTE + """
+, quarters AS (
+  SELECT DISTINCT CAST(date_trunc('quarter', order_date) + INTERVAL 3 MONTH - INTERVAL 1 DAY AS DATE) AS quarter_end
+  FROM tx WHERE order_date IS NOT NULL
+),
+totals AS (
+  SELECT quarter_end, customer_id,
+         CAST(quarter_end - CAST(max(order_date) AS DATE) + 1 AS BIGINT) AS recency, count(*) AS frequency,
+         round_even(sum(CAST(sales AS DECIMAL(38,10))), 2)::DOUBLE AS monetary,
+         round_even(sum(CAST(profit AS DECIMAL(38,10))), 2)::DOUBLE AS total_profit
+  FROM quarters JOIN tx ON CAST(order_date AS DATE) <= quarter_end
+  WHERE customer_id IS NOT NULL GROUP BY quarter_end, customer_id
+)
+SELECT *, 0.4 * monetary + 0.4 * total_profit + 0.2 * frequency AS customer_value_score FROM totals
+"""
+
+BOUGHT_TOGETHER_SQL = CLEANED_LINES_CTE + """
+, baskets AS (SELECT DISTINCT order_id, product_id FROM tx WHERE order_id IS NOT NULL AND product_id IS NOT NULL),
+single AS (SELECT product_id, count(*) AS orders FROM baskets GROUP BY product_id),
+pairs AS (
+  SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_together
+  FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY ALL
+)
+SELECT product_a, product_b, orders_together, a.orders AS orders_a, b.orders AS orders_b,
+       orders_together * (SELECT count(DISTINCT order_id) FROM baskets)::DOUBLE / (a.orders * b.orders) AS lift
+FROM pairs JOIN single a ON a.product_id = product_a JOIN single b ON b.product_id = product_b
+"""
+
+RFM_SCORES_SQL = "WITH features AS (" + CUSTOMER_FEATURES_SQL + """),
+scores AS (
+  SELECT customer_id, recency, frequency, monetary,
+         CASE WHEN recency IS NOT NULL THEN 1 + 5 * (rank() OVER (ORDER BY recency DESC NULLS LAST) - 1) // count(recency) OVER () END AS r_score,
+         CASE WHEN frequency IS NOT NULL THEN 1 + 5 * (rank() OVER (ORDER BY frequency NULLS LAST) - 1) // count(frequency) OVER () END AS f_score,
+         CASE WHEN monetary IS NOT NULL THEN 1 + 5 * (rank() OVER (ORDER BY monetary NULLS LAST) - 1) // count(monetary) OVER () END AS m_score
+  FROM features
+)
+SELECT *, r_score::VARCHAR || f_score::VARCHAR || m_score::VARCHAR AS rfm_cell FROM scores
+"""

@@ -9,6 +9,7 @@ reports over stored assignments use the segment lookup table.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators import clustering as cl
 from orderlens.operators import customers as customer_ops
+from orderlens.operators import loyalty, segment_model
 from orderlens.operators import segments as seg_ops
 from orderlens.plans import context
 from orderlens.sources.storage import write_table
@@ -26,6 +28,7 @@ SWEEP_MAX_K = 10
 RESTARTS = 10
 SEED = 42
 SILHOUETTE_ANCHORS = 2000
+TRAINING_END = dt.datetime(2024, 1, 1)
 
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,14 +201,53 @@ def segment_customers_fixed_k(
     return stored.select("customer_id", "cluster", "segment_name")
 
 
+def train_segment_model(
+    spark: SparkSession, data_dir: str, path: str, training_end: dt.datetime = TRAINING_END, k: int = FIXED_K, restarts: int = RESTARTS, seed: int = SEED
+) -> None:
+    """Learn segments from the orders before ``training_end`` and store the model at ``path``."""
+    early = context.tx(spark, data_dir).where(F.col("order_date") < F.lit(training_end).cast("timestamp_ntz"))
+    features = customer_ops.customer_features(early).persist(StorageLevel.MEMORY_AND_DISK)
+    segment_model.save_model(spark, segment_model.fit_segments(features, k, restarts, seed), path)
+    features.unpersist()
+
+
+def label_with_saved_model(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Label today's customers with the model stored at ``path``, without fitting anything.
+
+    Without a path, a model is trained on the orders before ``TRAINING_END``
+    and stored with the other results first.
+    """
+    if path is None:
+        path = context.output_path(spark, data_dir, "segment_model")
+        train_segment_model(spark, data_dir, path)
+    return segment_model.label(context.features(spark, data_dir), segment_model.load_model(spark, path))
+
+
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loyalty.customer_history(context.tx(spark, data_dir))
+
+
+def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loyalty.rfm_scores(context.features(spark, data_dir))
+
+
+def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moves from the stored segment lookup to the fixed clustering of today's customers."""
+    return loyalty.segment_migration(_lookup(spark, data_dir), label_customers(spark, data_dir))
+
+
 # --- reports over the stored segment lookup ----------------------------------
 
 
-def _seg(spark: SparkSession, data_dir: str) -> DataFrame:
+def _lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     lookup = context.segments(spark, data_dir)
     if lookup is None:
         raise FileNotFoundError("no segment_assignments table in " + data_dir)
-    return seg_ops.join_segments(context.features(spark, data_dir), lookup)
+    return lookup
+
+
+def _seg(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seg_ops.join_segments(context.features(spark, data_dir), _lookup(spark, data_dir))
 
 
 def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
