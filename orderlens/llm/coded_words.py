@@ -14,7 +14,7 @@ from orderlens.workers import ship_with_tasks
 ship_with_tasks(__name__)
 
 WHITE_SPACE = b" \t\n\v\f\r"
-FLUSH = 1 << 22
+FLUSH = 1 << 21
 
 
 @dataclass

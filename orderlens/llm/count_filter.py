@@ -25,7 +25,7 @@ ship_with_tasks(__name__)
 
 BITS_PER_MEMBERSHIP = 10
 PROBES = 7
-SHARD_BYTES = 64 << 20
+SHARD_BYTES = 128 << 20
 _STEP = 0x9E3779B97F4A7C15
 
 

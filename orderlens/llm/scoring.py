@@ -2,8 +2,9 @@
 
 The model holds quantised counts of adjacent words in a log-frequency Bloom
 filter.  The probability of a word mixes its share after the previous word with
-its share in all texts.  The weights depend on how frequent the previous word
-is: they are the part of its occurrences whose next word follows it only once.
+its share in all texts.  New pairs come about as often as those that occurred
+once.  That much is taken in equal parts from the counts of all pairs, and goes
+to words by their share in all texts, for previous words of each frequency.
 
 Exact counts of single words are needed as well.  Those of frequent words, of
 which there can only be so many, travel to all tasks; the others are joined.
@@ -33,7 +34,7 @@ ship_with_tasks(__name__)
 
 FREQUENT_SHARE = 2.0**-20
 LONGEST_FREQUENT_WORD = 64
-TOKENS_PER_BLOCK = 1 << 21
+TOKENS_PER_BLOCK = 1 << 19
 SLICE_BYTES = 1 << 20
 LEVELS = 63
 #: The last bits of a key say how frequent the previous word is, or that there is none.
@@ -113,11 +114,12 @@ def frequent_words(vocabulary: DataFrame, texts: int) -> FrequentWords:
 
 @dataclass
 class PairModel:
-    """Frequent words, the filter, and the weight of a word's own share after previous words of each frequency."""
+    """Frequent words and the filter; after previous words of each frequency, what each pair's count loses and new pairs get."""
 
     frequent: Broadcast
     filter: CountFilter
-    unseen: np.ndarray
+    discount: np.ndarray
+    new: np.ndarray
 
     def score(self, words: CodedWords, texts: int) -> tuple[np.ndarray, np.ndarray]:
         """Log10 probability of each text, and the exact counts of its distinct words (-1: not frequent)."""
@@ -129,10 +131,11 @@ class PairModel:
         counts = exact.astype(float)
         counts[rare] = found[len(keys) :]
         before = counts[tokens.before]
-        share = np.minimum(1, found[which] / np.maximum(before, 1))
         own = (counts[tokens.code] + 1) / (frequent.tokens + frequent.distinct + 1)
-        unseen = np.where(before > 0, self.unseen[(keys & ALONE).astype(np.int64)[which]], 1)
-        return np.bincount(tokens.text, np.log10((1 - unseen) * share + unseen * own), texts), exact
+        level = (keys & ALONE).astype(np.int64)[which]
+        new = np.where(before > 0, self.new[level], 1)
+        share = np.where(before > 0, np.maximum(0, found[which] - self.discount[level]) / np.maximum(before, 1), 0)
+        return np.bincount(tokens.text, np.log10(np.minimum(1, share + new * own)), texts), exact
 
 
 def train(docs: DataFrame, vocabulary: DataFrame) -> PairModel:
@@ -157,17 +160,20 @@ def train(docs: DataFrame, vocabulary: DataFrame) -> PairModel:
         key, which = np.unique(part.column("key").to_numpy().view(np.uint64), return_inverse=True)
         n = np.bincount(which, part.column("n").to_numpy())
         level = (key & ALONE).astype(np.int64)
-        single = np.bincount(level[n == 1], minlength=LEVELS + 1)
-        row = {"block": part.column("block")[0].as_py(), "bits": block_bytes(key, n), "single": single, "every": np.bincount(level, n, LEVELS + 1).astype(np.int64)}
-        return pa.Table.from_pylist([row], pa.schema([("block", pa.int64()), ("bits", pa.binary()), ("single", pa.list_(pa.int64())), ("every", pa.list_(pa.int64()))]))
+        row = {"block": part.column("block")[0].as_py(), "bits": block_bytes(key, n)}
+        weights = {"once": n == 1, "distinct": n > 0, "every": n}
+        row |= {name: np.bincount(level, weight, LEVELS + 1).astype(np.int64) for name, weight in weights.items()}
+        return pa.Table.from_pylist([row], pa.schema([("block", pa.int64()), ("bits", pa.binary()), *[(name, pa.list_(pa.int64())) for name in weights]]))
 
     counted = docs.select("text").mapInArrow(keys, "block long, key long, n long").groupBy("block")
-    blocks = counted.applyInArrow(build, "block long, bits binary, single array<long>, every array<long>").checkpoint()
-    sums = blocks.select(F.posexplode(F.arrays_zip("single", "every")).alias("level", "n")).groupBy("level").agg(F.sum("n.single"), F.sum("n.every"))
-    unseen = np.full(LEVELS + 1, 0.5)
-    for level, single, every in sums.collect():
-        unseen[level] = (single + 1) / (every + 2)
-    return PairModel(shared, share_filter(blocks, prefix), unseen)
+    sums = ["once", "distinct", "every"]
+    blocks = counted.applyInArrow(build, f"block long, bits binary, {', '.join(f'{name} array<long>' for name in sums)}").checkpoint()
+    levels = blocks.select(F.posexplode(F.arrays_zip(*sums)).alias("level", "n")).groupBy("level")
+    discount, new = np.zeros(LEVELS + 1), np.ones(LEVELS + 1)
+    for level, once, distinct, every in levels.agg(*[F.sum(f"n.{name}") for name in sums]).collect():
+        new[level] = (once + 1) / (every + 2)
+        discount[level] = once / max(1, distinct)
+    return PairModel(shared, share_filter(blocks, prefix), discount, new)
 
 
 def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
@@ -191,7 +197,8 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent = model.frequent.value
-        for batch, words in _texts(batches):
+        # Each slice reads all shards, so with several of them larger slices pay.
+        for batch, words in _texts(batches, SLICE_BYTES * min(4, len(model.filter.shards))):
             texts = len(batch)
             total, exact = model.score(words, texts)
             count = exact[words.codes]
