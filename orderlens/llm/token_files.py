@@ -124,7 +124,10 @@ def read_documents(spark: SparkSession, folder: str, files: DataFrame) -> DataFr
 
     Returns ``doc_id``, ``start`` (token ids of all documents before it),
     ``n_tokens`` and ``ids_crc32`` of its ids as little-endian 32-bit integers.
+    Without documents there are no files, and no rows.
     """
+    if files.isEmpty():
+        return spark.createDataFrame([], "doc_id long, start long, n_tokens long, ids_crc32 long")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -1,14 +1,16 @@
 """Encoding texts with a vocabulary that drops white space between words.
 
 Such a tokenizer treats every word alone, so each distinct word is encoded
-once and remembered; a text is the concatenation of its words' ids.
+once and remembered; a text is the concatenation of its words' ids.  It ignores
+case and separates punctuation from letters, so a word is remembered once for
+all its capitals, and one that ends a clause shares the ids of the bare word.
 """
 
 from __future__ import annotations
 
 import os
+from array import array
 
-import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -18,7 +20,10 @@ from orderlens.workers import ship_with_tasks
 ship_with_tasks(__name__)
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-REMEMBERED_WORDS = 1_200_000
+REMEMBERED_BYTES = 250 << 20
+#: What Python needs for a remembered word besides its letters and ids.
+WORD_BYTES = 150
+MARKS = b",.;:!?"
 
 
 def tokenizer_text(path: str | None = None) -> str:
@@ -47,18 +52,27 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.library = Tokenizer.from_str(tokenizer)
         self.known: dict[bytes, bytes] = {}
+        self.size = 0
 
     def learn(self, words: set[bytes]) -> None:
         """Encode the words that are not known yet."""
-        if len(self.known) > REMEMBERED_WORDS:
+        if self.size > REMEMBERED_BYTES:
             self.known.clear()
+            self.size = 0
         new = [word for word in words if word not in self.known]
-        encoded = self.library.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-        self.known.update((word, np.array(found.ids, "<u4").tobytes()) for word, found in zip(new, encoded))
+        marked = {word for word in new if word[-1] in MARKS and b"a" <= word[-2:-1] <= b"z"}
+        bare = {word for word in new if word not in marked}
+        bare.update(part for word in marked for part in (word[:-1], word[-1:]) if part not in self.known)
+        plain = list(bare)
+        encoded = self.library.encode_batch_fast([word.decode() for word in plain], add_special_tokens=False)
+        self.known.update((word, array("I", found.ids).tobytes()) for word, found in zip(plain, encoded))
+        self.known.update((word, self.known[word[:-1]] + self.known[word[-1:]]) for word in marked)
+        self.size += sum(len(word) + len(self.known[word]) + WORD_BYTES for word in bare | marked)
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         """Ids of UTF-8 texts; a null text has none."""
-        split = [(text or b"").split() for text in texts]
+        # In capitals, the name of a special token would be plain text; such texts keep their case.
+        split = [(text if b"<|" in text else text.lower()).split() for text in (text or b"" for text in texts)]
         self.learn(set().union(*split))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 

@@ -3,6 +3,7 @@
 import json
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -31,6 +32,7 @@ def test_elias_fano_round_trip(values):
 def test_encoder_matches_the_library(tokenizer):
     encoder = WordEncoder(tokenizer)
     texts = ["It's  Élan\n\tvital, 12,5!", "a b\x1cc İx", "", "<|endoftext|> x", "don't " * 5]
+    texts += ["<|ENDOFTEXT|> A,", "It's. Its, 's. x'S! É. É; a\u0301. A\u030a, ΣΑΣ. K. .", "...a a... a.b. a,, <|endoftext|>. B2. b,"]
     expected = [encoder.library.encode(t, add_special_tokens=False).ids for t in texts]
     assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode([t.encode() for t in texts])] == expected
     assert encoder.encode([None]) == [b""]
@@ -42,10 +44,18 @@ def test_token_files_hold_documents_in_order(spark, scratch_dir, tokenizer):
     found = sorted(read_documents(spark, os.path.join(scratch_dir, "tokens"), files).collect(), key=lambda r: r.start)
     assert [(r.doc_id, r.n_tokens) for r in found] == [(None, 2), (-3, 1), (5, 2), (5, 3), (9, 3001)]
     assert [r.start for r in found] == [0, 2, 3, 5, 8]
+    library = WordEncoder(tokenizer).library
+    sums = [zlib.crc32(np.array([*library.encode(text or "", add_special_tokens=False).ids, 2], "<u4")) for _, text in [rows[i] for i in (3, 1, 4, 0, 2)]]
+    assert [r.ids_crc32 for r in found] == sums
     held = TokenFile(to_bytes([1, 4], [np.array([7, 2], "<u4").tobytes(), np.array([2], "<u4").tobytes()]))
     assert [held[i].tolist() for i in range(2)] == [[7, 2], [2]] and held.doc_ids() == [1, 4]
 
 
+def test_no_documents_have_no_tokens(spark, scratch_dir, tokenizer):
+    files = write(spark.createDataFrame([], "doc_id long, text string"), f"{scratch_dir}/tokens", tokenizer)
+    assert read_documents(spark, f"{scratch_dir}/tokens", files).count() == 0
+
+
 def test_edits_count_like_the_whole_text(tokenizer):
     encoder = WordEncoder(tokenizer)
 
