@@ -36,21 +36,17 @@ def discount_impact(tx: DataFrame, bands: int = 5) -> DataFrame:
             "band", F.lit(None).cast("double").alias("band_start"), F.lit(None).cast("double").alias("band_end"),
             F.lit(0).cast("bigint").alias("lines"), F.lit(None).cast("double").alias("avg_profit_margin"),
         )
-    w = (hi - lo) / bands
-    x = F.col("discount")
+    # Each edge is worked out by itself: multiples of a rounded width would miss values on an edge.
+    edges = [lo + i * (hi - lo) / bands for i in range(bands + 1)]
     if lo == hi:
         band = F.lit(bands // 2)
     else:
-        band = F.aggregate(
-            F.sequence(F.lit(1), F.lit(bands - 1)),
-            F.lit(0),
-            lambda acc, i: acc + F.when(x > F.lit(lo) + i * F.lit(w), 1).otherwise(0),
-        )
+        band = sum(((F.col("discount") > edge).cast("int") for edge in edges[1:-1]), F.lit(0))
     per = lines.groupBy(band.alias("band")).agg(
         F.count(F.lit(1)).alias("lines"), F.avg("profit_margin").alias("avg_profit_margin")
     )
-    grid = _edges_grid(spark, bands, lo, w).withColumnRenamed("bin", "band").withColumnRenamed(
-        "bin_start", "band_start").withColumnRenamed("bin_end", "band_end")
+    rows = [(i, start, end) for i, (start, end) in enumerate(zip(edges, edges[1:]))]
+    grid = spark.createDataFrame(rows, "band int, band_start double, band_end double")
     return grid.join(F.broadcast(per), "band", "left").select(
         "band", "band_start", "band_end",
         F.coalesce(F.col("lines"), F.lit(0)).cast("bigint").alias("lines"),

@@ -15,6 +15,7 @@ from orderlens.operators import customers as customer_ops
 from orderlens.operators import quality
 from orderlens.plans import context
 from orderlens.sources import read_cleaned, star_schema_lines
+from orderlens.sources.star_schema import STAR_SCHEMA_TABLES
 
 
 def parse_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +127,7 @@ def _star_schema_tx(spark: SparkSession, data_dir: str) -> DataFrame:
         result.release()
         return tx
 
-    return context._memo(spark, data_dir, "star_tx", build)
+    return context._memo(spark, data_dir, "star_tx", build, STAR_SCHEMA_TABLES)
 
 
 def star_schema_clean_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,13 +59,14 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:16]
 
 
-def memo_key(spark: SparkSession, data_dir: str, what: str) -> tuple:
-    """Identifies a remembered result: the session, the folder, the state of its order lines, and the result."""
-    return spark.sparkContext.applicationId, data_dir.rstrip("/"), fingerprint(spark, table_path(data_dir, "order_lines")), what
+def memo_key(spark: SparkSession, data_dir: str, what: str, tables: tuple[str, ...] = ("order_lines",)) -> tuple:
+    """Identifies a remembered result: the session, the folder, the state of the tables it reads, and the result."""
+    state = tuple(fingerprint(spark, table_path(data_dir, table)) for table in tables)
+    return spark.sparkContext.applicationId, data_dir.rstrip("/"), state, what
 
 
-def _memo(spark: SparkSession, data_dir: str, what: str, build):
-    key = memo_key(spark, data_dir, what)
+def _memo(spark: SparkSession, data_dir: str, what: str, build, tables: tuple[str, ...] = ("order_lines",)):
+    key = memo_key(spark, data_dir, what, tables)
     with _LOCK:
         if key not in _MEMO:
             _MEMO[key] = build()

@@ -52,6 +52,8 @@ def test_discount_bands_and_margin_bins(spark):
     bands = {r.band: r for r in distributions.discount_impact(tx).collect()}
     assert [bands[b].lines for b in range(5)] == [2, 0, 1, 0, 1]
     assert bands[1].avg_profit_margin is None and bands[0].avg_profit_margin == pytest.approx(1.5)
+    on_edge = distributions.discount_impact(tx_frame(spark, [{"discount": d} for d in (0.0, 0.45, 0.75)])).collect()
+    assert [r.lines for r in on_edge] == [1, 0, 1, 0, 1] and on_edge[2].band_end == 0.45
     hist_rows = [{"margin": m} for m in (0.0, 0.2, 0.5, 1.0)]
     hist = distributions.margin_histogram(tx_frame(spark, hist_rows), bins=5).collect()
     assert [r.lines for r in hist] == [1, 1, 1, 0, 1]

@@ -6,8 +6,9 @@ import pytest
 
 from orderlens.functions.numeric import exact_avg, exact_sum, round2_sum
 from orderlens.operators import segments, timing
-from orderlens.plans import context
+from orderlens.plans import cleaning, context
 from orderlens.sources.exports import read_exports
+from orderlens.sources.star_schema import STAR_SCHEMA_TABLES
 from pyspark.sql import functions as F
 
 
@@ -66,3 +67,13 @@ def test_newly_landed_lines_appear_in_the_next_call(spark, small_dir, scratch_di
     before = context.tx(spark, scratch_dir).count()
     lines.where("row_id % 2 = 1").write.mode("append").parquet(f"{scratch_dir}/order_lines.parquet")
     assert context.tx(spark, scratch_dir).count() > before
+
+
+def test_new_line_items_appear_in_the_next_star_schema_summary(spark, small_dir, scratch_dir):
+    for table in STAR_SCHEMA_TABLES[1:]:
+        spark.read.parquet(f"{small_dir}/{table}.parquet").write.parquet(f"{scratch_dir}/{table}.parquet")
+    items = spark.read.parquet(f"{small_dir}/lineitem.parquet")
+    items.where("l_orderkey % 2 = 0").write.parquet(f"{scratch_dir}/lineitem.parquet")
+    before = cleaning.star_schema_clean_summary(spark, scratch_dir).first().lines
+    items.where("l_orderkey % 2 = 1").write.mode("append").parquet(f"{scratch_dir}/lineitem.parquet")
+    assert cleaning.star_schema_clean_summary(spark, scratch_dir).first().lines > before
