@@ -12,8 +12,9 @@ number:
 3. once an interval holds at most ``leaf_size`` values (or a single distinct
    value) those values are gathered, sorted and the rank is read off.
 
-The per-round state is one row per (group, rank), so the number of groups
-must stay bounded (it is checked).  Results use linear interpolation between
+The per-round state is one row per (group, rank).  The driver holds it for up
+to ``DRIVER_GROUPS`` groups; for more it is a distributed table, joined to the
+values in every round.  Results use linear interpolation between
 order statistics: ``x[floor(h)] + (h - floor(h)) * (x[floor(h)+1] - x[floor(h)])``
 with ``h = (n - 1) * p``.
 """
@@ -24,11 +25,11 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MAX_GROUPS = 10_000
+DRIVER_GROUPS = 10_000
 
 
 @dataclass
@@ -62,7 +63,7 @@ def exact_quantiles(
     ``n`` (non-null values) and ``quantile``.  Groups without values are
     absent, except that a global quantile of no values is one null row per
     probability.  Each round scans ``df`` again, so callers cache it when it
-    is expensive to recompute.
+    is expensive to recompute.  Very many groups need a checkpoint folder.
     """
     spark = df.sparkSession
     by = list(by)
@@ -70,9 +71,9 @@ def exact_quantiles(
     stats = vals.groupBy(*by).agg(
         F.count("_x").alias("n"), F.min("_x").alias("mn"), F.max("_x").alias("mx")
     )
-    stat_rows = stats.limit(MAX_GROUPS + 1).collect()
-    if len(stat_rows) > MAX_GROUPS:
-        raise ValueError(f"exact_quantiles supports at most {MAX_GROUPS} groups")
+    stat_rows = stats.limit(DRIVER_GROUPS + 1).collect()
+    if len(stat_rows) > DRIVER_GROUPS:
+        return _quantiles_of_many(vals, by, stats, probs, buckets, leaf_size, max_rounds)
     groups = [(_group_key(r, by), r["n"], r["mn"], r["mx"]) for r in stat_rows]
     out = _select(spark, vals, by, groups, probs, buckets, leaf_size, max_rounds)
 
@@ -88,6 +89,65 @@ def exact_quantiles(
     return spark.createDataFrame(out, schema)
 
 
+def _quantiles_of_many(
+    vals: DataFrame, by: list[str], stats: DataFrame, probs: Sequence[float], buckets: int, leaf_size: int, max_rounds: int
+) -> DataFrame:
+    """Exact quantiles of any number of groups, with the selection's state in a table.
+
+    A state row is an interval of a group's values: the wanted ``ranks`` in it,
+    the number of values ``below`` it and ``inside`` it, and its ends.  Only
+    intervals of at most ``leaf_size`` values are ever gathered, so a group may
+    hold any share of all values.
+    """
+    place = {float(p): (F.col("n") - 1) * F.lit(float(p)) for p in probs}
+    near = [r for h in place.values() for r in (F.floor(h), F.least(F.floor(h) + 1, F.col("n") - 1))]
+    stats = stats.checkpoint()
+    state = stats.select(*by, F.array_distinct(F.array(*near)).alias("ranks"), F.lit(0).cast("long").alias("below"), F.col("n").alias("inside"), "mn", "mx")
+    is_open = (F.col("inside") > leaf_size) & (F.col("mn") < F.col("mx"))
+    interval = [*by, "ranks", "below"]
+
+    def values_in(intervals: DataFrame) -> DataFrame:
+        own = intervals.withColumnsRenamed({c: f"_{i}" for i, c in enumerate(by)})
+        same = [F.col(c).eqNullSafe(F.col(f"_{i}")) for i, c in enumerate(by)]
+        return vals.join(own, [*same, F.col("_x").between(F.col("mn"), F.col("mx"))])
+
+    settled = state.where(~is_open)
+    for _ in range(max_rounds):
+        state = state.where(is_open)
+        if state.isEmpty():
+            break
+        # Halves, because the width of an interval may exceed the largest double.
+        share = (F.col("_x") / 2 - F.col("mn") / 2) / (F.col("mx") / 2 - F.col("mn") / 2)
+        bucket = F.least(F.floor(share * buckets), F.lit(buckets - 1)).alias("bucket")
+        counts = values_in(state).groupBy(*interval, bucket).agg(F.count("*").alias("inside"), F.min("_x").alias("mn"), F.max("_x").alias("mx"))
+        first = F.col("below") + F.sum("inside").over(Window.partitionBy(*interval).orderBy("bucket")) - F.col("inside")
+        placed = counts.withColumn("first", first)
+        held = F.filter("ranks", lambda r: (r >= F.col("first")) & (r < F.col("first") + F.col("inside")))
+        state = placed.select(*by, held.alias("ranks"), F.col("first").alias("below"), "inside", "mn", "mx").where(F.size("ranks") > 0).checkpoint()
+        settled = settled.unionByName(state.where(~is_open))
+    else:
+        raise RuntimeError("exact_quantiles did not converge")
+
+    constant = F.col("mn") == F.col("mx")
+    leaves = values_in(settled.where(~constant)).groupBy(*interval).agg(F.sort_array(F.collect_list("_x")).alias("xs"))
+    known = lambda value: F.explode(F.transform("ranks", lambda r: F.struct(r.alias("rank"), value(r).alias("value")))).alias("found")
+    found = leaves.select(*by, known(lambda r: F.get("xs", (r - F.col("below")).cast("int")))).unionByName(
+        settled.where(constant).select(*by, known(lambda r: F.col("mn")))
+    )
+    # Two ranks per probability at most, so the map of a group is small.
+    groups = found.unionByName(stats.select(*by, F.struct(F.lit(-1).cast("long").alias("rank"), F.col("n").cast("double").alias("value")).alias("found")))
+    read = groups.groupBy(*by).agg(F.map_from_entries(F.collect_list("found")).alias("values"))
+    read = read.withColumn("n", F.element_at("values", F.lit(-1).cast("long")).cast("long"))
+
+    def quantile(h: Column) -> Column:
+        low, high = F.element_at("values", F.floor(h)), F.element_at("values", F.least(F.floor(h) + 1, F.col("n") - 1))
+        part = h - F.floor(h)
+        return F.when((part == 0) | (low == high), low).otherwise(low + part * (high - low))
+
+    rows = F.explode(F.array(*[F.struct(F.lit(p).alias("prob"), quantile(h).alias("quantile")) for p, h in place.items()]))
+    return read.select(*by, "n", rows.alias("q")).select(*by, "q.prob", "n", "q.quantile")
+
+
 def quantiles_with_stats(
     df: DataFrame,
     value_col: str,
@@ -158,7 +218,7 @@ def _attach(spark, vals, by, chosen, key_types):
     """Pair each value with the open intervals containing it, as (_tid, _lo, _hi).
 
     Without groups the few intervals are literals in the plan; with groups
-    they form a small table (bounded by MAX_GROUPS) joined on the group keys
+    they form a small table (bounded by DRIVER_GROUPS) joined on the group keys
     by broadcast.
     """
     if not by:

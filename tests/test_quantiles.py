@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from orderlens.operators import quantiles
 from orderlens.operators.quantiles import approx_quantiles, exact_quantiles
 
 
@@ -52,3 +53,26 @@ def test_approx_quantiles_rank_error_is_bounded(spark):
     q1, q3 = approx_quantiles(df, "x", [0.25, 0.75], 10000)
     assert abs(q1 - 0.25 * n) <= 0.001 * n
     assert abs(q3 - 0.75 * n) <= 0.001 * n
+
+
+def test_quantiles_of_many_groups_match_sorting(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "DRIVER_GROUPS", 3)
+    rng = np.random.default_rng(8)
+    sizes = {"hot": 4000, None: 60, "a": 1, "b": 2, "same": 50, "wide": 30, "": 17}
+    values = {g: np.round(rng.lognormal(3, 1, n), 1).tolist() for g, n in sizes.items()}
+    values["same"] = [4.5] * 50
+    values["wide"] = [(-1) ** i * 1.5e308 / (i + 1) for i in range(30)]
+    df = spark.createDataFrame([(g, x) for g, xs in values.items() for x in [*xs, None]] + [("none", None)], "g string, x double")
+    probs = [0.0, 0.25, 0.5, 0.9, 1.0]
+    found = exact_quantiles(df, "x", probs, by=["g"], buckets=8, leaf_size=10).collect()
+    assert {(r.g, r.prob): r.n for r in found} == {(g, p): sizes[g] for g in sizes for p in probs}
+    for r in found:
+        if r.g != "wide" or r.prob in (0.0, 1.0):
+            assert r.quantile == pytest.approx(linear_quantile(values[r.g], r.prob), rel=1e-12)
+
+
+def test_a_hundred_thousand_groups(spark):
+    df = spark.range(300_000).select((F.col("id") % 100_000).alias("g"), (F.col("id") * 1.0).alias("x"))
+    found = exact_quantiles(df, "x", [0.5], by=["g"])
+    assert found.count() == 100_000
+    assert found.where("n = 3 and quantile = g + 100000").count() == 100_000
