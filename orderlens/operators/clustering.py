@@ -194,6 +194,15 @@ def _distance_sums(counts: list[int]):
     return run
 
 
+def anchors_for(max_error: float, confidence: float = 0.99) -> int:
+    """Customers to score so that the mean silhouette is off by at most ``max_error``, with the given confidence.
+
+    Scores lie between -1 and 1, so Hoeffding's inequality gives the number for
+    any data and any number of customers: 26,492 for an error of 0.02.
+    """
+    return math.ceil(2 * math.log(2 / (1 - confidence)) / max_error**2)
+
+
 def silhouettes(points: DataFrame, anchors: int | None = None, seed: int = 17) -> DataFrame:
     """Mean Euclidean silhouette of several clusterings of the same customers.
 
@@ -211,10 +220,12 @@ def silhouettes(points: DataFrame, anchors: int | None = None, seed: int = 17) -
     counts = [1 + max(c for p, c in found if p == position) for position in positions]
     n = sum(size for (p, _), size in found.items() if p == 0)
     scored = base if anchors is None or anchors >= n else base.orderBy("draw", "customer_id").limit(anchors)
-    blocks = max(1, math.ceil(n / BLOCK_CUSTOMERS))
-    own, other = F.pmod("draw", F.lit(blocks)), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    sides = scored.select("customer_id", "x", "clusters", own.alias("i"), other.alias("j"), F.lit(True).alias("scored")).union(
-        base.select("customer_id", "x", "clusters", other.alias("i"), own.alias("j"), F.lit(False))
+    used = n if anchors is None else min(anchors, n)
+    down, across = (max(1, math.ceil(size / BLOCK_CUSTOMERS)) for size in (used, n))
+    own = lambda blocks: F.pmod("draw", F.lit(blocks))
+    every = lambda blocks: F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    sides = scored.select("customer_id", "x", "clusters", own(down).alias("i"), every(across).alias("j"), F.lit(True).alias("scored")).union(
+        base.select("customer_id", "x", "clusters", every(down).alias("i"), own(across).alias("j"), F.lit(False))
     )
     parts = sides.groupBy("i", "j").applyInPandas(_distance_sums(counts), "customer_id string, sums array<double>")
     sums = parts.groupBy("customer_id").agg(F.array(*[F.sum(F.col("sums")[c]) for c in range(sum(counts))]).alias("sums"))
@@ -232,7 +243,6 @@ def silhouettes(points: DataFrame, anchors: int | None = None, seed: int = 17) -
         start += k
     kinds = "position int, silhouette double, anchors bigint, customers bigint, clusters int"
     means = rows.agg(*scores).first() if scores else []
-    used = n if anchors is None else min(anchors, n)
     return points.sparkSession.createDataFrame(
         [(p, means[i], used, n, sum(1 for q, _ in found if q == p)) for i, p in enumerate(positions)], kinds
     )
@@ -249,10 +259,13 @@ def silhouette(assigned: DataFrame, anchors: int | None = None, seed: int = 17)
 
 
 def cluster_sweep(
-    scaled: DataFrame, max_clusters: int = 10, restarts: int = 10, seed: int = 42
+    scaled: DataFrame, max_clusters: int = 10, restarts: int = 10, seed: int = 42, max_error: float | None = None
 ) -> tuple[DataFrame, dict[int, KMeansFit]]:
     """Inertia and silhouette of the best fit for each k from 2 to max_clusters.
 
+    The silhouettes are exact by default, which takes work that grows with the
+    square of the customers.  With ``max_error`` they are estimates that keep
+    to that error (see :func:`anchors_for`), in work that grows in proportion.
     k stops at the number of distinct customers.  Returns the table (k,
     inertia, silhouette) and the fits, so the winner can be reused.
     """
@@ -267,7 +280,7 @@ def cluster_sweep(
             for fit in fits.values()
         ]
         nearest = scaled.withColumn("clusters", F.array(*labels)).persist(StorageLevel.MEMORY_AND_DISK)
-        found = silhouettes(nearest).collect()
+        found = silhouettes(nearest, None if max_error is None else anchors_for(max_error)).collect()
         nearest.unpersist()
         scores = {list(fits)[r["position"]]: r["silhouette"] for r in found}
     rows = [(k, fit.inertia, scores[k]) for k, fit in fits.items()]

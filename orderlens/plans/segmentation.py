@@ -133,19 +133,20 @@ def fit_kmeans(spark: SparkSession, data_dir: str, k: int = FIXED_K, restarts: i
     return cl.centroid_table(spark, scaled, _fit_fixed_k(spark, data_dir, k, restarts, seed))
 
 
-def _sweep(spark: SparkSession, data_dir: str):
+def _sweep(spark: SparkSession, data_dir: str, max_error: float | None = None):
     return context._memo(
-        spark, data_dir, "sweep",
-        lambda: cl.cluster_sweep(_scaled(spark, data_dir), SWEEP_MAX_K, RESTARTS),
+        spark, data_dir, "sweep" if max_error is None else f"sweep_{max_error}",
+        lambda: cl.cluster_sweep(_scaled(spark, data_dir), SWEEP_MAX_K, RESTARTS, max_error=max_error),
     )
 
 
-def cluster_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _sweep(spark, data_dir)[0]
+def cluster_sweep(spark: SparkSession, data_dir: str, max_error: float | None = None) -> DataFrame:
+    """Quality of each number of clusters; ``max_error`` allows estimated silhouettes, for millions of customers."""
+    return _sweep(spark, data_dir, max_error)[0]
 
 
-def choose_k(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cl.choose_k(_sweep(spark, data_dir)[0])
+def choose_k(spark: SparkSession, data_dir: str, max_error: float | None = None) -> DataFrame:
+    return cl.choose_k(_sweep(spark, data_dir, max_error)[0])
 
 
 def segment_with_fit(spark: SparkSession, features: DataFrame, scaled: DataFrame, fit: cl.KMeansFit) -> DataFrame:
@@ -172,11 +173,11 @@ SEGMENT_COLUMNS = [
 ]
 
 
-def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose k by silhouette, fit, name and store the segments and their summary."""
+def segment_customers(spark: SparkSession, data_dir: str, max_error: float | None = None) -> DataFrame:
+    """Choose k by silhouette (estimated within ``max_error``, if given), fit, name and store the segments and their summary."""
     features = context.features(spark, data_dir)
     scaled = _scaled(spark, data_dir)
-    sweep, fits = _sweep(spark, data_dir)
+    sweep, fits = _sweep(spark, data_dir, max_error)
     best = cl.choose_k(sweep).first()
     fit = fits[best["k"]]
     seg = segment_with_fit(spark, features, scaled, fit)

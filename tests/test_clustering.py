@@ -99,3 +99,17 @@ def test_standardize_uses_population_std(spark):
     assert out["a"] == pytest.approx(-2.5 / 2.0615528, rel=1e-6)
     const = spark.createDataFrame([("a", 3.0), ("b", 3.0)], "customer_id string, recency double")
     assert {r.z_recency for r in cl.standardize(const, ["recency"]).collect()} == {0.0}
+
+
+def test_sweep_with_an_allowed_error_stays_within_it(spark, monkeypatch):
+    rng = np.random.default_rng(9)
+    df = scaled_frame(spark, np.vstack([rng.normal(c, 0.5, size=(500, 2)) for c in [(0, 0), (4, 1), (1, 5)]])).cache()
+    monkeypatch.setattr(cl, "BLOCK_CUSTOMERS", 100)
+    error = 0.15
+    assert cl.anchors_for(0.02) == 26_492 and cl.anchors_for(error) < 500
+    exact, estimated = (
+        {r.k: r.silhouette for r in cl.cluster_sweep(df, max_clusters=4, restarts=2, max_error=e)[0].collect()} for e in (None, error)
+    )
+    assert set(exact) == {2, 3, 4} and exact != estimated
+    assert all(abs(exact[k] - estimated[k]) <= error for k in exact)
+    assert max(estimated, key=estimated.get) == 3
