@@ -126,3 +126,36 @@ def test_chats_link_calls_and_results(spark):
     assert (first.n_messages, first.n_calls, first.n_answered, first.n_invalid, first.n_orphans) == (4, 2, 1, 1, 0)
     assert (rows[2, None].n_orphans, rows[2, 2].n_invalid) == (1, 1) and len(rows) == 3
     assert format_chats(messages.limit(0), tools).count() == 0
+
+
+def test_answers_follow_their_calls_through_chains_and_circles(spark):
+    # Made-up turns: answers that make calls themselves land in any order.
+    def call(*names):
+        return [(name, "count", '{"n": 123456789012345678901, "m": 1.0, "k": 1.5}') for name in names]
+
+    rows = [
+        (1, 0, "first answer of b", None, "b"),
+        (1, 1, "answer of a", call("b", "b"), "a"),
+        (1, 2, "question", call("a"), None),
+        (1, 2, "same turn", call("z"), None),
+        (1, 3, "answer of c", call("d"), "c"),
+        (1, 4, "end", None, None),
+        (2, 5, "one", call("y"), "x"),
+        (2, 6, "two", call("x"), "y"),
+        (2, 1, "behind", call("w"), "x"),
+        (2, 0, "last", None, "w"),
+        (2, 7, "itself", call("s"), "s"),
+        *((3, 50 - n, str(n), call(f"c{n}"), f"c{n - 1}") for n in range(40)),
+    ]
+    kind = "conv_id long, turn long, text string, tool_calls array<struct<id:string,name:string,arguments:string>>, tool_call_id string"
+    messages = spark.createDataFrame(rows, kind).selectExpr("*", "'tool' as role")
+    tools = spark.createDataFrame([("count", name, "integer", True) for name in "nmk"], "tool string, parameter string, type string, required boolean")
+    found = {r.conv_id: r for r in format_chats(messages, tools).collect()}
+    order = {number: [m["content"] for m in json.loads(row.messages)] for number, row in found.items()}
+    assert sorted(order[1][:2]) == ["question", "same turn"]
+    assert order[1][2:] == ["answer of a", "first answer of b", "answer of c", "end"]
+    assert order[2] == ["one", "two", "behind", "last", "itself"] or order[2] == ["one", "two", "behind", "itself", "last"]
+    assert order[3] == [str(n) for n in range(40)]
+    assert (found[1].n_calls, found[1].n_answered, found[1].n_orphans) == (5, 2, 1)
+    wrong = spark.createDataFrame([("count", "n", "integer", True), ("count", "m", "integer", True), ("count", "k", "number", True)], tools.schema)
+    assert found[1].n_invalid == 5 and all(r.n_invalid == 0 for r in format_chats(messages, wrong).collect())
