@@ -3,12 +3,16 @@
 The parser keeps a tree of open elements, adds the end tags that HTML leaves
 out, and ignores what a browser does not show.  Text is rendered as it
 arrives: a blank line between paragraphs, a marker and indentation for list
-items, and columns padded to a common width for tables.
+items, and columns padded to a common width for tables, where cells may span
+several columns and rows.  The time for a page grows with its length, however
+deep its elements are nested.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
+from heapq import heappop, heappush
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -47,6 +51,14 @@ ENDS = {
     "tfoot": ({"thead", "tbody", "tfoot"}, {"table"}),
     "body": ({"head"}, set()),
 }
+# End tags that reach beyond the table cell they stand in.
+OF_TABLES = {"td", "th", "tr", "table", "tbody", "thead", "tfoot", "body", "html"}
+#: Layout stops here, so that it never outgrows the text: levels of indentation, and the last aligned position of a line.
+MOST_LEVELS = 20
+MOST_ALIGNED = 1000
+#: Browsers take no more columns in a cell; more rows are taken as this many.
+MOST_SPANNED = 1000
+_NUMBER = re.compile(r"\s*\+?(\d{1,9})")
 _BLANK = re.compile(r"[ \t\n\r\f]+")
 _HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
@@ -57,7 +69,7 @@ class Flow:
     def __init__(self) -> None:
         self.lines: list[str] = []
         self.words: list[str] = []
-        self.marker, self.indent, self.apart = "", "", False
+        self.marker, self.level, self.apart = "", 0, False
 
     def end_line(self, apart: bool = False) -> None:
         """Finish the current line; ``apart`` asks for a blank line before the next."""
@@ -72,22 +84,46 @@ class Flow:
         if self.apart and self.lines:
             self.lines.append("")
         self.apart = False
+        width = 3 * min(self.level, MOST_LEVELS)
         for line in lines:
-            self.lines.append((self.indent[: len(self.indent) - len(self.marker)] + self.marker + line).rstrip())
+            self.lines.append((self.marker.rjust(width) + line).rstrip())
             self.marker = ""
 
 
+class Cell(Flow):
+    """A table cell and the columns and rows it spans."""
+
+    def __init__(self, columns: int, rows: int) -> None:
+        super().__init__()
+        self.columns, self.rows = columns, rows
+
+    def text(self) -> str:
+        """All lines of the cell as one."""
+        return " ".join(filter(None, self.lines))
+
+
+def spanned(value: str | None) -> int:
+    """A ``colspan`` or ``rowspan``; 1 if it holds no number."""
+    found = _NUMBER.match(value or "")
+    return min(int(found[1]), MOST_SPANNED) if found else 1
+
+
 class PageText(HTMLParser):
     """Renders one page; the text is in :meth:`result` after ``feed`` and ``close``."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[str] = []
+        self.depths: dict[str, list[int]] = defaultdict(list)
         self.unseen_from: int | None = None
         self.flows = [Flow()]
-        self.tables: list[list[list[Flow]]] = []
+        self.tables: list[list[list[Cell]]] = []
         self.lists: list[int | None] = []
 
+    def innermost(self, tags: set[str]) -> int:
+        """Depth of the innermost open element among ``tags``; -1 if none is open."""
+        return max((self.depths[tag][-1] for tag in tags if self.depths.get(tag)), default=-1)
+
     def end_head(self) -> None:
         """End a head whose end tag is left out, when something stands in it that belongs to the body."""
         if self.open and self.open[-1] == "head":
@@ -99,16 +135,14 @@ class PageText(HTMLParser):
         ended, within = ENDS.get(tag, (set(), set()))
         if tag in SPACED or tag in LINED:
             ended, within = ended | {"p"}, within | {"td", "th", "table", "button"}
-        for depth in range(len(self.open) - 1, -1, -1):
-            if self.open[depth] in within:
-                break
-            if self.open[depth] in ended:
-                self.end_from(depth)
-                break
+        depth = self.innermost(ended)
+        if depth > self.innermost(within):
+            self.end_from(depth)
         if tag in VOID:
             if self.unseen_from is None and tag in ("br", "hr"):
                 self.flows[-1].end_line()
             return
+        self.depths[tag].append(len(self.open))
         self.open.append(tag)
         if self.unseen_from is not None:
             return
@@ -116,16 +150,16 @@ class PageText(HTMLParser):
         if tag in UNSEEN or "hidden" in given or _HIDING.search(given.get("style") or ""):
             self.unseen_from = len(self.open) - 1
             return
-        self.begin(tag)
+        self.begin(tag, given)
 
-    def begin(self, tag: str) -> None:
+    def begin(self, tag: str, given: dict[str, str | None]) -> None:
         """Lay out the beginning of a visible element."""
         flow = self.flows[-1]
         if tag in SPACED or tag in LINED:
             flow.end_line(apart=tag in SPACED and not (tag in ("ul", "ol") and self.lists))
         if tag in ("ul", "ol"):
             self.lists.append(0 if tag == "ol" else None)
-            flow.indent += "   "
+            flow.level += 1
         elif tag == "li" and self.lists:
             if self.lists[-1] is not None:
                 self.lists[-1] += 1
@@ -137,21 +171,20 @@ class PageText(HTMLParser):
         elif tag in ("td", "th") and self.tables:
             if not self.tables[-1]:
                 self.tables[-1].append([])
-            self.flows.append(Flow())
-            self.tables[-1][-1].append(self.flows[-1])
+            cell = Cell(spanned(given.get("colspan")) or 1, spanned(given.get("rowspan")) or MOST_SPANNED)
+            self.flows.append(cell)
+            self.tables[-1][-1].append(cell)
 
     def handle_endtag(self, tag: str) -> None:
-        for depth in range(len(self.open) - 1, -1, -1):
-            if self.open[depth] == tag:
-                self.end_from(depth)
-                return
-            if self.open[depth] in ("td", "th", "table") and tag not in ("td", "th", "tr", "table", "tbody", "thead", "tfoot", "body", "html"):
-                return
+        depth = self.innermost({tag})
+        if depth >= 0 and (tag in OF_TABLES or depth > self.innermost({"td", "th", "table"})):
+            self.end_from(depth)
 
     def end_from(self, depth: int) -> None:
         """End the open elements from ``depth`` on, innermost first."""
         while len(self.open) > depth:
             tag = self.open.pop()
+            self.depths[tag].pop()
             if self.unseen_from is not None:
                 if len(self.open) == self.unseen_from:
                     self.unseen_from = None
@@ -164,16 +197,16 @@ class PageText(HTMLParser):
                 flow.end_line(apart=tag in SPACED and not (tag in ("ul", "ol") and len(self.lists) > 1))
             if tag in ("ul", "ol"):
                 self.lists.pop()
-                flow.indent = flow.indent[:-3]
+                flow.level -= 1
             elif tag == "li":
                 flow.marker = ""
             elif tag in ("td", "th") and len(self.flows) > 1:
                 flow.end_line()
                 self.flows.pop()
             elif tag == "table":
-                rows = self.tables.pop()
-                if any(cell.lines for row in rows for cell in row):
-                    self.flows[-1].add(aligned([[" ".join(filter(None, cell.lines)) for cell in row] for row in rows]))
+                lines = aligned(self.tables.pop())
+                if lines:
+                    self.flows[-1].add(lines)
                 self.flows[-1].apart = True
 
     def handle_data(self, data: str) -> None:
@@ -181,7 +214,7 @@ class PageText(HTMLParser):
             self.end_head()
         if self.unseen_from is not None:
             return
-        if "pre" in self.open:
+        if self.depths.get("pre"):
             *full, rest = data.split("\n")
             for line in full:
                 self.flows[-1].add(["".join(self.flows[-1].words) + line])
@@ -197,14 +230,53 @@ class PageText(HTMLParser):
         return "\n".join(self.flows[0].lines).strip("\n")
 
 
-def aligned(rows: list[list[str]]) -> list[str]:
-    """Table rows as lines with columns of equal width; empty rows go."""
-    widths: list[int] = []
-    for row in rows:
-        widths += [0] * (len(row) - len(widths))
-        for k, cell in enumerate(row):
-            widths[k] = max(widths[k], len(cell))
-    return ["  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip() for row in rows if any(row)]
+def placed(rows: list[list[Cell]]) -> list[list[tuple[int, Cell]]]:
+    """The cells of each row with their columns, past those that cells of earlier rows still take."""
+    taken: list[tuple[int, int, int]] = []  # first column, column after the last, row after the last
+    found = []
+    for number, row in enumerate(rows):
+        taken = sorted(span for span in taken if span[2] > number)
+        ahead = iter([*taken, (1 << 60, 0, 0)])
+        first, after, _ = next(ahead)
+        column, cells = 0, []
+        for cell in row:
+            while first <= column:
+                column = max(column, after)
+                first, after, _ = next(ahead)
+            cells.append((column, cell))
+            if cell.rows > 1:
+                taken.append((column, column + cell.columns, number + cell.rows))
+            column += cell.columns
+        found.append(cells)
+    return found
+
+
+def aligned(rows: list[list[Cell]]) -> list[str]:
+    """Table rows as lines whose cells begin below each other; empty rows go.
+
+    A column begins two blanks after the longest text that ends before it.
+    Beyond ``MOST_ALIGNED`` characters cells just follow each other.
+    """
+    cells = [[(column, column + cell.columns, cell.text()) for column, cell in row] for row in placed(rows)]
+    starts: dict[int, int] = {}
+    waiting: list[tuple[int, int]] = []  # column after a cell, and where its text ends
+    reach = 0
+    for column, after, text in sorted((cell for row in cells for cell in row), key=lambda cell: cell[0]):
+        if column not in starts:
+            while waiting and waiting[0][0] <= column:
+                reach = max(reach, heappop(waiting)[1])
+            starts[column] = min(reach, MOST_ALIGNED)
+        heappush(waiting, (after, starts[column] + len(text) + 2))
+    lines = []
+    for row in cells:
+        if any(text for *_, text in row):
+            parts, length = [], 0
+            for column, _, text in row:
+                gap = max(starts[column] - length, 2 if length else 0)
+                parts.append(" " * gap + text)
+                length += gap + len(text)
+            lines.append("".join(parts).rstrip())
+    return lines
 
 
 def page_text(html: str | None) -> str | None:

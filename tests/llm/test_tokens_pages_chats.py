@@ -3,6 +3,7 @@
 import json
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -93,6 +94,9 @@ def test_edits_of_odd_rows(spark, tokenizer):
         ("<head><title>x</title> Hello <b>you</b>", "Hello you"),
         ("<ul><li>a<ol><li>x<li>y</ol><li>b</ul>", "-  a\n   1. x\n   2. y\n-  b"),
         ("<table><tr><th>Name<th>N<tr><td>Al<td>1<tr></table>z", "Name  N\nAl    1\n\nz"),
+        ("<table><tr><td rowspan=2>A<td colspan=2>Both<td>Z<tr><td>1<td>2<td>3<tr><td colspan=x>B<td>4</table>", "A  Both  Z\n   1  2  3\nB  4"),
+        ("<table><tr><td rowspan=0>A<td>1<tr><td>2<tr><td>3<td>4</table>", "A  1\n   2\n   3  4"),
+        ("<table><tr><td>a<td><td>b<tr><td>c<td>d</table>", "a     b\nc  d"),
         ("<pre>  a\n    b</pre>", "  a\n    b"),
         ("</div>x &amp; y</p></td><li>z", "x & y\nz"),
         ("<div>" * 5000 + "deep", "deep"),
@@ -102,6 +106,17 @@ def test_page_text(html, text):
     assert page_text(html) == text
 
 
+@pytest.mark.parametrize("part", ["<span>x ", "<p><b>y ", "<ul><li>z", "<table><tr><td>t", "<div></i>w ", "<td colspan=1000>c<tr>"])
+def test_time_for_a_page_grows_with_its_length(part):
+    def seconds(size):
+        begun = time.process_time()
+        assert page_text("<table><td>" + part * (size // len(part))).count(part[-2:].strip(" >") or "c") >= 1
+        return time.process_time() - begun
+
+    seconds(1000)
+    assert seconds(1_600_000) < 10 * max(seconds(400_000), 0.1)
+
+
 def test_chats_link_calls_and_results(spark):
     # Made-up turns; the answer to call 1 lands before its call.
     call = "array<struct<id:string,name:string,arguments:string>>"
