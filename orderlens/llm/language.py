@@ -3,7 +3,9 @@
 Letters are lower-cased and everything else separates words.  One-, two- and
 three-letter sequences are hashed into a fixed number of buckets, so a model
 is a matrix of log probabilities (buckets x languages) of a few megabytes that
-travels to every task; a text is scored by summing the rows of its n-grams.
+travels to every task.  Texts are scored many at a time: their n-grams form a
+sparse matrix (texts x buckets) that is multiplied with the model, one language
+after another, so memory depends neither on the languages nor on a text's length.
 """
 
 from __future__ import annotations
@@ -27,7 +29,8 @@ BUCKETS = 1 << 16
 TEXTS_PER_LANGUAGE = 4_000
 MOST_LANGUAGES = 500
 UNKNOWN = "und"
-_PIECE = 1 << 19
+TRAINING_TASKS = 8
+_PIECE = 1 << 15
 
 
 @dataclass
@@ -49,19 +52,41 @@ def letter_table() -> np.ndarray:
     return codes
 
 
-def ngram_buckets(text: str, letters: np.ndarray) -> Iterator[np.ndarray]:
-    """Buckets of the one-, two- and three-letter sequences of a text, a piece at a time."""
-    for at in range(0, len(text), _PIECE):
-        codes = np.frombuffer(text[at : at + _PIECE].encode("utf-32-le", "surrogatepass"), np.uint32)
-        codes = np.where(codes < len(letters), letters[np.minimum(codes, len(letters) - 1)], 0)
-        codes = np.concatenate([[0], codes, [0, 0]]).astype(np.uint32)
-        codes = codes[np.r_[True, (codes[1:] > 0) | (codes[:-1] > 0)]]
-        one = codes * np.uint32(0x9E3779B1)
-        two = (one[:-1] ^ np.uint32(0x55555555)) * np.uint32(0x85EBCA6B) + one[1:]
-        three = (two[:-1] ^ np.uint32(0x33333333)) * np.uint32(0xC2B2AE35) + one[2:]
-        filled = codes > 0
-        grams = np.concatenate([one[filled], two[filled[:-1] | filled[1:]], three[filled[1:-1]]])
-        yield (grams ^ (grams >> np.uint32(15))) * np.uint32(0x2C1B3C6D) >> np.uint32(16)
+def ngram_buckets(texts: list[str], letters: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Buckets of the one-, two- and three-letter sequences of texts, and the number of each one's text.
+
+    Long texts are cut and short ones joined, so that a turn covers about ``_PIECE`` characters.
+    """
+    held, owners, size = [], [], 0
+    for number, text in enumerate(texts):
+        for at in range(0, len(text), _PIECE):
+            held.append(text[at : at + _PIECE])
+            owners.append(number)
+            size += len(held[-1])
+            if size >= _PIECE:
+                yield _joined_buckets(held, owners, letters)
+                held, owners, size = [], [], 0
+    if held:
+        yield _joined_buckets(held, owners, letters)
+
+
+def _joined_buckets(pieces: list[str], owners: list[int], letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    codes = np.frombuffer("\n".join(pieces).encode("utf-32-le", "surrogatepass"), np.uint32)
+    codes = np.where(codes < len(letters), letters[np.minimum(codes, len(letters) - 1)], 0)
+    codes = np.concatenate([[0], codes, [0, 0]]).astype(np.uint32)
+    owner = np.repeat(np.array(owners, np.int32), [len(piece) + 1 for piece in pieces])
+    owner = np.concatenate([owner[:1], owner, owner[-1:]])
+    needed = np.r_[True, (codes[1:] > 0) | (codes[:-1] > 0)]
+    codes, owner = codes[needed], owner[needed]
+    one = codes * np.uint32(0x9E3779B1)
+    two = (one[:-1] ^ np.uint32(0x55555555)) * np.uint32(0x85EBCA6B) + one[1:]
+    three = (two[:-1] ^ np.uint32(0x33333333)) * np.uint32(0xC2B2AE35) + one[2:]
+    filled = codes > 0
+    paired, middle = filled[:-1] | filled[1:], filled[1:-1]
+    grams = np.concatenate([one[filled], two[paired], three[middle]])
+    # A pair belongs to the text of its letter; the blank between two texts may count for either.
+    of_pair = np.where(filled[:-1], owner[:-1], owner[1:])
+    return (grams ^ (grams >> np.uint32(15))) * np.uint32(0x2C1B3C6D) >> np.uint32(16), np.concatenate([owner[filled], of_pair[paired], owner[1:-1][middle]])
 
 
 def train(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
@@ -89,13 +114,14 @@ def train(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) ->
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros((len(languages), BUCKETS), np.int64)
         for batch in slices(batches, "text"):
-            for number, text in zip(batch.column("number").to_pylist(), batch.column("text").to_pylist()):
-                for grams in ngram_buckets(text, letters):
-                    table[number] += np.bincount(grams, minlength=BUCKETS)
+            numbers = batch.column("number").to_numpy()
+            for grams, owner in ngram_buckets(batch.column("text").to_pylist(), letters):
+                np.add.at(table, (numbers[owner], grams), 1)
         number, bucket = np.nonzero(table)
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in (number, bucket, table[number, bucket])], ["number", "bucket", "n"])
 
-    found = sample.coalesce(8).mapInArrow(count, "number long, bucket long, n long").groupBy("number", "bucket").agg(F.sum("n").alias("n")).toPandas()
+    # All tasks look for the texts; only those found move to the few that count them.
+    found = sample.repartition(TRAINING_TASKS).mapInArrow(count, "number long, bucket long, n long").groupBy("number", "bucket").agg(F.sum("n").alias("n")).toPandas()
     table = np.full((BUCKETS, len(languages)), 0.5)
     table[found["bucket"].to_numpy(), found["number"].to_numpy()] += found["n"].to_numpy()
     priors = np.array(list(sizes.values()), float)
@@ -110,20 +136,23 @@ def classifier(spark: SparkSession, model: LanguageModel) -> Callable[[Column |
     null, has no letters, or meets a model without languages gets ``und`` with
     score 0.
     """
-    shared = spark.sparkContext.broadcast((model.languages, model.weights, letter_table()))
-
-    def best(text: str | None) -> tuple[str, float]:
-        languages, weights, letters = shared.value
-        if not languages or not text or not any(map(str.isalpha, text)):
-            return UNKNOWN, 0.0
-        total = weights[-1].astype(float)
-        for grams in ngram_buckets(text, letters):
-            total += weights[grams].sum(axis=0, dtype=float)
-        top = int(total.argmax())
-        return languages[top], float(1 / np.exp(total - total[top]).sum())
+    shared = spark.sparkContext.broadcast((model.languages, np.ascontiguousarray(model.weights.T), letter_table()))
 
     def classify(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(best, texts), columns=["lang_pred", "score"])
+        languages, weights, letters = shared.value
+        known = [text or "" for text in texts]
+        lettered = np.array([any(map(str.isalpha, text)) for text in known], bool)
+        if not languages or not lettered.any():
+            return pd.DataFrame({"lang_pred": [UNKNOWN] * len(known), "score": [0.0] * len(known)})
+        total = np.repeat(weights[:, -1:].astype(float), len(known), axis=1)
+        for grams, owner in ngram_buckets(known, letters):
+            first = owner.min()
+            for scores, row in zip(total, weights):
+                added = np.bincount(owner - first, row[grams])
+                scores[first : first + len(added)] += added
+        top = total.argmax(axis=0)
+        score = 1 / np.exp(total - total.max(axis=0)).sum(axis=0)
+        return pd.DataFrame({"lang_pred": np.where(lettered, np.array(languages, object)[top], UNKNOWN), "score": np.where(lettered, score, 0.0)})
 
     return F.pandas_udf(classify, "lang_pred string, score double")
 
