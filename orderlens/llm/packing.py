@@ -7,23 +7,28 @@ the sequence, larger ones are tried for one length class after another and
 kept when they make the whole packing cheaper.  At the end every bin shrinks
 to the smallest permitted length that holds its contents.
 
+Lengths are counted in tokens, with an end mark after every sequence, so a sample
+never exceeds its length once it is encoded.
+
 A task packs the rows it reads in blocks of bounded size, so nothing is
 shuffled and no group grows with the table.
 """
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.llm.batches import slices
 from orderlens.llm.tables import read
-from orderlens.llm.words import word_count, word_runs
+from orderlens.llm.tokens import WordEncoder, share_tokenizer, shared_encoder, tokenizer_text
 from orderlens.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -32,6 +37,7 @@ LENGTHS = (512, 1024, 2048, 4096, 8192)
 MODEL_WIDTH = 4096
 BLOCK_ROWS = 50_000
 BLOCK_BYTES = 64 << 20
+_WORD = re.compile(rb"[^ \t-\r]+")
 
 
 def bin_cost(length: int, width: int = MODEL_WIDTH) -> float:
@@ -92,59 +98,111 @@ def pack(sequences: DataFrame, lengths: tuple[int, ...] = LENGTHS) -> DataFrame:
     """Pack ``doc_id`` / ``length`` rows into samples.
 
     A sequence longer than the largest permitted length is cut into pieces.
-    Returns one row per piece: ``doc_id``, ``start`` and ``words`` (its range in
+    Returns one row per piece: ``doc_id``, ``start`` and ``tokens`` (its range in
     the sequence), ``sample`` (id of the bin), ``sample_length`` and ``place``
     (where the piece begins in the sample).  A null or empty sequence gives one
-    row with 0 words and no sample.
+    row with 0 tokens and no sample.
     """
-    most = max(lengths)
+    most = F.lit(max(lengths)).cast("long")
     size = F.coalesce(F.col("length"), F.lit(0)).cast("long")
-    pieces = sequences.select("doc_id", size.alias("length"), F.explode(_cuts(size, most)).alias("start"))
-    return _fill(pieces.select("doc_id", "start", _words_from("start", most)), lengths)
+    starts = F.sequence(F.lit(0).cast("long"), F.greatest(size - 1, F.lit(0)), most)
+    pieces = sequences.select("doc_id", size.alias("length"), F.explode(starts).alias("start"))
+    return _fill(pieces.select("doc_id", "start", F.least(F.col("length") - F.col("start"), most).alias("tokens")), lengths)
 
 
-def pack_texts(docs: DataFrame, lengths: tuple[int, ...] = LENGTHS) -> DataFrame:
-    """Pack texts into samples, with words as the unit of length.
+def token_lengths(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """``doc_id`` and ``length`` (tokens and one end mark) of documents; a null text counts as empty."""
+    shared = share_tokenizer(docs.sparkSession, tokenizer)
 
-    ``docs`` has ``doc_id``, ``text`` and ``first_word``, the place in the
-    document where the text begins.  Returns the columns of :func:`pack`, where
-    ``start`` counts from the beginning of the document, and each piece's
-    ``text``, so that a sample is complete in itself.
-    """
-    most = max(lengths)
-    sized = docs.select("doc_id", "text", "first_word", word_count().alias("length"))
-    texts = F.when(F.col("length") <= most, F.array("text")).otherwise(word_runs("text", most))
-    parts = F.explode(F.arrays_zip(_cuts(F.col("length"), most).alias("at"), texts.alias("text")))
-    pieces = sized.select("doc_id", "first_word", "length", parts.alias("part"))
-    start = (F.col("first_word") + F.col("part.at")).alias("start")
-    return _fill(pieces.select("doc_id", start, _words_from("part.at", most), "part.text"), lengths)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = shared_encoder(shared)
+        for batch in slices(batches, "text"):
+            counts = encoder.count(batch.column("text").cast(pa.binary()).to_pylist())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([n + 1 for n in counts], pa.int64())], ["doc_id", "length"])
 
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {dict(docs.dtypes)['doc_id']}, length long")
 
-def _cuts(size: Column, most: int) -> Column:
-    """Where the pieces of a sequence begin; one piece for an empty sequence."""
-    return F.sequence(F.lit(0).cast("long"), F.greatest(size - 1, F.lit(0)), F.lit(most).cast("long"))
 
+def pack_texts(docs: DataFrame, tokenizer: str, lengths: tuple[int, ...] = LENGTHS) -> DataFrame:
+    """Pack texts into samples.
 
-def _words_from(start: str, most: int) -> Column:
-    return F.least(F.col("length") - F.col(start), F.lit(most)).cast("long").alias("words")
+    ``docs`` has ``doc_id``, ``text`` and ``first_word``, the place in the
+    document where the text begins.  A text too long for a sample is cut between
+    words; a single word too long for one is cut as well.  Returns one row per
+    piece: ``doc_id``, ``start`` and ``words`` (its range of words in the document),
+    ``text`` (so that a sample is complete in itself), ``tokens`` (with an end mark),
+    ``sample``, ``sample_length`` and ``place``.  A text without words gives one row
+    with 0 tokens and no sample.
+    """
+    shared = share_tokenizer(docs.sparkSession, tokenizer)
+    room = max(lengths) - 1
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = shared_encoder(shared)
+        for batch in slices(batches, "text"):
+            rows, start, words, texts, tokens = [], [], [], [], []
+            given = batch.column("text").cast(pa.binary()).to_pylist()
+            for row, (text, first, count) in enumerate(zip(given, batch.column("first_word").to_pylist(), encoder.count(given))):
+                for at, n, part, size in [(0, len((text or b"").split()), text, count)] if count <= room else cut_text(text, room, encoder):
+                    rows.append(row)
+                    start.append(None if first is None else first + at)
+                    words.append(n)
+                    texts.append(part)
+                    tokens.append(size + 1 if n or size else 0)
+            columns = [pa.array(start, pa.int64()), pa.array(words, pa.int64()), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(tokens, pa.int64())]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(rows, pa.int64())), *columns], ["doc_id", "start", "words", "text", "tokens"])
+
+    pieces = docs.select("doc_id", "text", F.col("first_word").cast("long").alias("first_word"))
+    return _fill(pieces.mapInArrow(run, f"doc_id {dict(docs.dtypes)['doc_id']}, start long, words long, text string, tokens long"), lengths)
+
+
+def cut_text(text: bytes, room: int, encoder: WordEncoder) -> Iterator[tuple[int, int, bytes, int]]:
+    """Pieces of a UTF-8 text of at most ``room`` tokens: first word, words begun in the piece, the piece and its tokens."""
+    begun, at, words, tokens = 0, 0, 0, 0
+    for number, found in enumerate(_WORD.finditer(text)):
+        size = encoder.count([found[0]])[0]
+        if tokens and tokens + size > room:
+            yield at, words, text[begun : found.start()], tokens
+            begun, at, words, tokens = found.start(), number, 0, 0
+        words += 1
+        tokens += size
+        if size > room:
+            *full, last = _cut_word(text[begun : found.end()], room, encoder)
+            for part, count in full:
+                yield at, words, part, count
+                at, words = number + 1, 0
+            begun, tokens = found.end() - len(last[0]), last[1]
+    yield at, words, text[begun:], tokens
+
+
+def _cut_word(word: bytes, room: int, encoder: WordEncoder) -> Iterator[tuple[bytes, int]]:
+    """Parts of a word that have at most ``room`` tokens each, and those; halved until they fit."""
+    waiting = [word.decode()]
+    while waiting:
+        part = waiting.pop()
+        count = encoder.count([part.encode()])[0]
+        if count <= room or len(part) == 1:
+            yield part.encode(), count
+        else:
+            waiting += [part[len(part) // 2 :], part[: len(part) // 2]]
 
 
 def _fill(pieces: DataFrame, lengths: tuple[int, ...]) -> DataFrame:
-    """Add ``sample``, ``sample_length`` and ``place`` to pieces of ``words`` words."""
+    """Add ``sample``, ``sample_length`` and ``place`` to pieces of ``tokens`` tokens."""
     lengths = tuple(sorted(lengths))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 33
         for block in _blocks(batches):
-            words = block.column("words").to_numpy()
-            order = np.argsort(-words, kind="stable")
-            order = order[: np.count_nonzero(words)]
-            chosen, filled, final = pack_block(words[order].tolist(), lengths)
-            sample, length, place = (np.full(len(words), -1, np.int64) for _ in range(3))
+            sizes = block.column("tokens").to_numpy()
+            order = np.argsort(-sizes, kind="stable")
+            order = order[: np.count_nonzero(sizes)]
+            chosen, filled, final = pack_block(sizes[order].tolist(), lengths)
+            sample, length, place = (np.full(len(sizes), -1, np.int64) for _ in range(3))
             at = [0] * len(filled)
             for row, number in zip(order.tolist(), chosen):
                 sample[row], length[row], place[row] = first + number, final[number], at[number]
-                at[number] += int(words[row])
+                at[number] += int(sizes[row])
             first += len(filled)
             columns = [pa.array(x, mask=x < 0) for x in (sample, length, place)]
             yield from pa.Table.from_arrays([*block.columns, *columns], [*block.column_names, "sample", "sample_length", "place"]).combine_chunks().to_batches()
@@ -166,5 +224,5 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All ``documents`` packed into samples, with words as the unit of length."""
-    return pack(read(spark, data_dir, "documents", "doc_id", "text").select("doc_id", word_count().alias("length")))
+    """All ``documents`` packed into samples."""
+    return pack(token_lengths(read(spark, data_dir, "documents", "doc_id", "text"), tokenizer_text()))

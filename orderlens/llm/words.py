@@ -17,9 +17,3 @@ def word_range(text: str, first: str, words: str) -> Column:
     """``words`` words of a text from word ``first`` (0-based) on, joined by blanks."""
     found = F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
     return F.array_join(F.slice(found, F.col(first).cast("int") + 1, F.col(words).cast("int")), " ")
-
-
-def word_runs(text: str, most: int) -> Column:
-    """A text cut after every ``most`` words, with its white space."""
-    # Possessive, so that the search neither goes back nor nests with the number of words.
-    return F.regexp_extract_all(text, F.lit(rf"(?:[^ \t-\r]++[ \t-\r]*+){{1,{most}}}+"), F.lit(0))

@@ -17,8 +17,9 @@ from orderlens.llm.components import connected_components
 from orderlens.llm.language import UNKNOWN, classifier, document_languages, train
 from orderlens.llm.minhash import near_duplicates
 from orderlens.llm.mixing import mix, mixed_documents, source_mix, split_quotas, targets
-from orderlens.llm.packing import best_fit, pack, pack_block, pack_texts
+from orderlens.llm.packing import best_fit, bin_cost, pack, pack_block, pack_texts
 from orderlens.llm.shingles import shingle_sets, word_hashes
+from orderlens.llm.tokens import WordEncoder, tokenizer_text
 
 DOCS = "doc_id long, text string, lang string, source string"
 
@@ -185,11 +186,11 @@ def test_packing_shrinks_bins_and_keeps_every_word(spark):
     chosen, filled, lengths = pack_block([700, 500, 300, 10], (512, 1024))
     assert sum(filled) == 1510 and all(n <= size for n, size in zip(filled, lengths))
     rows = pack(spark.createDataFrame([(1, 20_000), (2, 100), (3, 0), (4, None), (2, 100), (None, 7)], "doc_id long, length int")).collect()
-    assert sum(r.words for r in rows) == 20_207
-    assert sorted((r.start, r.words) for r in rows if r.doc_id == 1) == [(0, 8192), (8192, 8192), (16384, 3616)]
+    assert sum(r.tokens for r in rows) == 20_207
+    assert sorted((r.start, r.tokens) for r in rows if r.doc_id == 1) == [(0, 8192), (8192, 8192), (16384, 3616)]
     assert [r.sample for r in rows if r.doc_id in (3, 4)] == [None, None]
     for sample in {(r.sample, r.sample_length) for r in rows if r.sample is not None}:
-        own = sorted((r.place, r.words) for r in rows if r.sample == sample[0])
+        own = sorted((r.place, r.tokens) for r in rows if r.sample == sample[0])
         assert [place for place, _ in own] == [sum(n for _, n in own[:i]) for i in range(len(own))]
         assert sum(n for _, n in own) <= sample[1]
 
@@ -218,12 +219,42 @@ def test_samples_hold_the_words_of_documents_that_the_mix_cuts(spark, monkeypatc
     assert set(taken) == {word for text in texts.values() for word in text} and set(taken.values()) <= {1, 2}
 
 
-def test_packed_texts_without_words_and_longer_than_a_sample(spark):
-    long = "\n ".join(words(0, 100_000))
-    docs = spark.createDataFrame([(1, " " + long, 0), (2, "", 0), (3, None, 0)], "doc_id long, text string, first_word long")
-    rows = sorted(pack_texts(docs).collect(), key=lambda r: (r.doc_id, r.start))
-    assert "".join(r.text for r in rows[:-2]) == long and len(rows) == 13 + 2
-    assert [(r.text, r.words, r.sample) for r in rows[-2:]] == [("", 0, None), (None, 0, None)]
+def test_packed_texts_fit_their_samples_once_encoded(spark):
+    tokenizer = tokenizer_text()
+    long = "\n ".join(words(0, 30_000))
+    odd = "Ab. " * 3000 + "xé1" * 20_000 + " end, " + "<|endoftext|>"
+    docs = spark.createDataFrame([(1, " " + long, 0), (2, odd, 5), (3, "", 0), (4, None, 0), (5, "a b", None)], "doc_id long, text string, first_word long")
+    rows = sorted(pack_texts(docs, tokenizer).collect(), key=lambda r: (r.doc_id, r.start or 0))
+    texts = {doc: [r for r in rows if r.doc_id == doc] for doc in range(1, 6)}
+    assert "".join(r.text for r in texts[1]) == " " + long and sum(r.words for r in texts[1]) == 30_000
+    assert sorted("".join(r.text for r in texts[2])) == sorted(odd) and sum(r.words for r in texts[2]) == 3003
+    assert [(r.text, r.tokens, r.sample) for r in texts[3] + texts[4]] == [("", 0, None), (None, 0, None)]
+    encoder = WordEncoder(tokenizer).library
+    filled = Counter()
+    for r in rows:
+        if r.sample is not None:
+            assert r.tokens == len(encoder.encode(r.text, add_special_tokens=False).ids) + 1
+            filled[r.sample, r.sample_length] += r.tokens
+    assert all(n <= length for (_, length), n in filled.items()) and len(filled) > 10
+
+
+def test_packing_costs_little_more_than_the_best_packing():
+    draw = random.Random(5)
+    lengths = (8, 16, 32)
+
+    def cheapest(sizes, bins=()):
+        if not sizes:
+            return sum(bin_cost(next(n for n in lengths if n >= size)) for size in bins)
+        options = [cheapest(sizes[1:], (*bins[:i], size + sizes[0], *bins[i + 1 :])) for i, size in enumerate(bins) if size + sizes[0] <= lengths[-1]]
+        return min([*options, cheapest(sizes[1:], (*bins, sizes[0]))])
+
+    found = best = 0
+    for _ in range(25):
+        sizes = sorted((draw.randint(1, 30) for _ in range(6)), reverse=True)
+        cost = sum(map(bin_cost, pack_block(sizes, lengths)[2]))
+        assert cost >= cheapest(sizes) - 1e-9
+        found, best = found + cost, best + cheapest(sizes)
+    assert found < 1.1 * best
 
 
 def test_rows_that_share_an_id_are_judged_by_their_text(spark):

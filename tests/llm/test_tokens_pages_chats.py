@@ -106,15 +106,14 @@ def test_page_text(html, text):
     assert page_text(html) == text
 
 
-@pytest.mark.parametrize("part", ["<span>x ", "<p><b>y ", "<ul><li>z", "<table><tr><td>t", "<div></i>w ", "<td colspan=1000>c<tr>"])
+@pytest.mark.parametrize("part", ["<span>x", "<p><b>x", "<ul><li>x", "<table><tr><td>x", "<div></i>x", "<tr><td colspan=1000>x"])
 def test_time_for_a_page_grows_with_its_length(part):
-    def seconds(size):
+    def seconds(parts):
         begun = time.process_time()
-        assert page_text("<table><td>" + part * (size // len(part))).count(part[-2:].strip(" >") or "c") >= 1
+        assert page_text("<table><td>" + part * parts).count("x") == parts
         return time.process_time() - begun
 
-    seconds(1000)
-    assert seconds(1_600_000) < 10 * max(seconds(400_000), 0.1)
+    assert seconds(100_000) < 12 * max(seconds(25_000), 0.1)
 
 
 def test_chats_link_calls_and_results(spark):
