@@ -22,9 +22,24 @@ from orderlens.llm.language import UNKNOWN, classifier, train
 from orderlens.llm.minhash import near_duplicates
 from orderlens.llm.mixing import mixed_documents
 from orderlens.llm.packing import pack_texts
+from orderlens.llm.tokens import tokenizer_text
 from orderlens.sources.storage import shared_root
 
 LEAST_LANGUAGE_SCORE = 0.5
+#: Columns that the stages work with; all others travel in one struct, so their names cannot clash.
+OWN_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars", "first_word")
+
+
+def folded(docs: DataFrame) -> DataFrame:
+    """The documents with all columns that no stage uses in ``others``."""
+    used = [name for name in docs.columns if name in OWN_COLUMNS]
+    others = [F.col(f"`{name}`") for name in docs.columns if name not in OWN_COLUMNS]
+    return docs.select(*used, (F.struct(*others) if others else F.lit(None)).alias("others"))
+
+
+def unfolded(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """Columns of documents as they were before :func:`folded`."""
+    return docs.select(*[name if name in OWN_COLUMNS else F.col("others").getField(name).alias(name) for name in columns])
 
 
 def distinct_rows(docs: DataFrame) -> DataFrame:
@@ -51,26 +66,32 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = classifier(spark, model)("text")
-    return docs.withColumn("_found", found).where((F.col("_found.lang_pred") != UNKNOWN) & (F.col("_found.score") >= LEAST_LANGUAGE_SCORE)).drop("_found")
+    known = folded(docs).withColumn("found", found).where((F.col("found.lang_pred") != UNKNOWN) & (F.col("found.score") >= LEAST_LANGUAGE_SCORE))
+    return unfolded(known, docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    rows = distinct_rows(docs)
+    rows = distinct_rows(folded(docs))
     found = near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "text"))
     dropped = found.where(~F.col("kept")).select(F.col("doc_id").alias("row_id"))
-    return rows.join(dropped, "row_id", "left_anti").select(*docs.columns)
+    return unfolded(rows.join(dropped, "row_id", "left_anti"), docs.columns)
 
 
 def weighted_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents of all sources in the amounts of their target weights."""
-    rows = distinct_rows(docs).withColumnsRenamed({"doc_id": "own_id", "row_id": "doc_id"})
-    return mixed_documents(rows).drop("doc_id").withColumnRenamed("own_id", "doc_id")
+    """Documents of all sources in the amounts of their target weights.
+
+    ``first_word`` is added, in place of a column of that name.
+    """
+    columns = [name for name in docs.columns if name != "first_word"]
+    rows = distinct_rows(folded(docs.select(*[f"`{name}`" for name in columns]))).withColumnsRenamed({"doc_id": "own_id", "row_id": "doc_id"})
+    mixed = mixed_documents(rows).drop("doc_id").withColumnRenamed("own_id", "doc_id")
+    return unfolded(mixed, [*columns, "first_word"])
 
 
 def packed_samples(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The texts of the training samples, and where each comes from and lies in its sample."""
-    return pack_texts(docs)
+    return pack_texts(docs, tokenizer_text())
 
 
 STAGES = [
