@@ -270,5 +270,15 @@ def test_rows_that_share_an_id_are_judged_by_their_text(spark):
     assert {r.doc_id for r in mixed if r.text in (a, b)} == {5}
 
 
+def test_pipeline_keeps_columns_of_any_name(spark):
+    names = ["row_id", "own_id", "_found", "found", "others", "first_word", "_shard", "a.b"]
+    rows = [(n, " ".join(words(100 * n, 20)), "en", "s", *[f"{name}-{n}" for name in names]) for n in range(5)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "lang", "source", *names])
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        found = stage(spark, docs, "")
+        assert found.columns[:4] == docs.columns[:4] and set(found.columns) == set(docs.columns)
+        assert {(r.doc_id, r.row_id, r["a.b"], r["others"]) for r in found.collect()} == {(n, f"row_id-{n}", f"a.b-{n}", f"others-{n}") for n in range(5)}
+
+
 def test_bands_of_a_pair_at_the_threshold():
     assert (1 - (minhash.THRESHOLD_PERCENT / 100) ** minhash.ROWS) ** minhash.BANDS < 1e-4
