@@ -2,8 +2,9 @@
 
 * ``standardize`` z-scores the five features with the population standard
   deviation (two scalars per feature from one aggregate).
-* ``fit_kmeans`` runs MLlib k-means once per restart, seeded from all
-  customers, and keeps the lowest inertia.
+* ``fit_kmeans`` runs k-means from several starts drawn from all customers and
+  keeps the lowest inertia.  One scan per step moves the centres of all starts
+  (and of every k of a sweep), so steps cost the same for one fit or ninety.
 * ``assign_clusters`` gives each customer its nearest centre with plain
   column arithmetic against a bounded list of centres (k rows).
 * ``silhouettes`` scores any number of clusterings of the same customers over
@@ -16,16 +17,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import StorageLevel
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,10 +32,11 @@ from orderlens.workers import ship_with_tasks
 ship_with_tasks(__name__)
 
 MAX_STEPS = 1_000
-PARALLEL_FITS = 8
+SETTLED = 1e-10
 BLOCK_CUSTOMERS = 100_000
 SPREAD_BLOCKS = 8
 TILE = 256
+TASK_CUSTOMERS = 2_000_000
 CLUSTER_FEATURES = ("recency", "frequency", "monetary", "avg_profit_margin", "customer_value_score")
 
 
@@ -123,38 +122,124 @@ class KMeansFit:
     inertia: float
 
 
+def _nearest(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number of the nearest centre (lowest on a tie) and squared distance to it; ``x`` has a row per feature."""
+    label, best = np.zeros(x.shape[1], dtype=np.int64), np.full(x.shape[1], np.inf)
+    for i, centre in enumerate(centres):
+        d2 = (x[0] - centre[0]) ** 2
+        for values, c in zip(x[1:], centre[1:]):
+            d2 += (values - c) ** 2
+        label[d2 < best] = i
+        np.minimum(best, d2, out=best)
+    return label, best
+
+
+def _features(batch: pa.RecordBatch) -> np.ndarray:
+    return np.stack([batch.column(i).to_numpy() for i in range(1, batch.num_columns)])
+
+
+def _draw_starts(scaled: DataFrame, runs: dict[tuple[int, int], int]) -> dict[tuple[int, int], np.ndarray]:
+    """k-means++ starts: each next centre is a customer drawn with odds in proportion to its squared distance.
+
+    ``runs`` gives the seed of every (k, restart).  The draws hash the customer
+    id, so they do not depend on how customers are spread over tasks.
+    """
+    zc = [c for c in scaled.columns if c.startswith("z_")]
+    starts: dict[tuple[int, int], np.ndarray] = {run: np.empty((0, len(zc))) for run in runs}
+    for step in range(max(k for k, _ in runs)):
+        growing = [(run, starts[run]) for run in runs if len(starts[run]) == step < run[0]]
+        if not growing:
+            break
+        seeds = np.array([runs[run] * 1_000 + step for run, _ in growing], dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+
+        def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            best: dict[int, tuple[float, list[float]]] = {}
+            for batch in batches:
+                if not batch.num_rows:
+                    continue
+                x, ids = _features(batch), batch.column(0).to_numpy().view(np.uint64)
+                for i, (_, chosen) in enumerate(growing):
+                    h = ids ^ seeds[i]
+                    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+                        h = (h ^ (h >> np.uint64(shift))) * np.uint64(factor)
+                    chance = ((h >> np.uint64(11)).astype(float) + 0.5) / 2**53
+                    weight = _nearest(x, chosen)[1] if len(chosen) else np.ones(len(h))
+                    wait = np.full(len(h), np.inf)
+                    np.divide(-np.log(chance), weight, out=wait, where=weight > 0)
+                    at = int(wait.argmin())
+                    if np.isfinite(wait[at]) and (i not in best or wait[at] < best[i][0]):
+                        best[i] = float(wait[at]), x[:, at].tolist()
+            yield pa.RecordBatch.from_pydict(
+                {"run": pa.array(list(best), pa.int32()), "wait": pa.array([w for w, _ in best.values()], pa.float64()),
+                 "x": pa.array([c for _, c in best.values()], pa.list_(pa.float64()))}
+            )
+
+        drawn = scaled.mapInArrow(draw, "run int, wait double, x array<double>").groupBy("run").agg(F.min_by("x", "wait").alias("x"))
+        for row in drawn.collect():
+            run = growing[row["run"]][0]
+            starts[run] = np.vstack([starts[run], row["x"]])
+    return starts
+
+
+def _step(points: DataFrame, centres: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray, float]]:
+    """Per set of centres: mean and number of the customers nearest to each centre, and the inertia."""
+    first = np.cumsum([0, *map(len, centres)])
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = None
+        for batch in batches:
+            x = _features(batch)
+            if sums is None:
+                sums = np.zeros((first[-1], len(x) + 2))
+            for start, own in zip(first, centres):
+                label, d2 = _nearest(x, own)
+                for column, values in enumerate([*x, d2, None]):
+                    sums[start : start + len(own), column] += np.bincount(label, values, len(own))
+        if sums is not None:
+            yield pa.RecordBatch.from_pydict({"centre": pa.array(range(len(sums)), pa.int32()), "sums": pa.array(list(sums), pa.list_(pa.float64()))})
+
+    # A task sends one row per centre, however many customers it holds.
+    total = np.zeros((first[-1], centres[0].shape[1] + 2))
+    for row in points.mapInArrow(tally, "centre int, sums array<double>").collect():
+        total[row["centre"]] += row["sums"]
+    out = []
+    for start, own in zip(first, centres):
+        mine = total[start : start + len(own)]
+        size = mine[:, -1]
+        means = np.where(size[:, None] > 0, mine[:, :-2] / np.maximum(size, 1)[:, None], own)
+        out.append((means, size, float(mine[:, -2].sum())))
+    return out
+
+
 def fit_many(scaled: DataFrame, ks: Sequence[int], restarts: int = 10, seed: int = 42) -> dict[int, KMeansFit]:
-    """The best of ``restarts`` k-means fits for every k, side by side over one cached table.
+    """The best of ``restarts`` k-means fits for every k, all moved by the same scans of one cached table.
 
     A k above the number of distinct customers gives as many clusters as there
     are distinct ones; without customers there is no fit.  A fit that has not
     settled after ``MAX_STEPS`` steps raises an error.
     """
     zc = [c for c in scaled.columns if c.startswith("z_")]
-    distinct = scaled.select(*zc).distinct().count()
-    if not distinct:
-        return {}
-    # Rebalanced, so that a small table is one task in each of the many steps.
-    points = scaled.select(array_to_vector(F.array(*zc)).alias("features")).hint("rebalance").persist(StorageLevel.MEMORY_AND_DISK)
-
-    def fit(k: int, restart: int) -> KMeansFit:
-        if min(k, distinct) == 1:
-            means = scaled.agg(*[F.avg(c) for c in zc]).first()
-            centroids = [list(means)]
-            cost = assign_clusters(scaled, centroids).agg(F.sum("sq_distance")).first()[0]
-            return KMeansFit(k, centroids, float(cost))
-        model = KMeans(k=min(k, distinct), seed=seed + restart, maxIter=MAX_STEPS, tol=1e-10).fit(points)
-        if model.summary.numIter >= MAX_STEPS:
-            raise RuntimeError(f"k-means with k = {k} did not settle in {MAX_STEPS} steps")
-        filled = [c.tolist() for c, n in zip(model.clusterCenters(), model.summary.clusterSizes) if n]
-        return KMeansFit(k, filled, float(model.summary.trainingCost))
-
+    # Few tasks, as there are many steps; a small table is a single one.
+    customers = scaled.count()
+    tasks = max(min(scaled.sparkSession.sparkContext.defaultParallelism, customers // 5_000), customers // TASK_CUSTOMERS, 1)
+    points = scaled.select(F.xxhash64("customer_id").alias("draw"), *zc).repartition(tasks).persist(StorageLevel.MEMORY_AND_DISK)
+    fits: list[KMeansFit] = []
     try:
-        with ThreadPoolExecutor(PARALLEL_FITS) as pool:
-            fits = list(pool.map(lambda run: fit(*run), [(k, r) for k in ks for r in range(restarts)]))
+        centres = _draw_starts(points, {(k, r): seed + r for k in ks for r in range(restarts)})
+        centres = {run: start for run, start in centres.items() if len(start)}
+        for _ in range(MAX_STEPS):
+            if not centres:
+                break
+            for (run, old), (means, size, inertia) in zip(list(centres.items()), _step(points, list(centres.values()))):
+                centres[run] = means
+                if np.sqrt(((means - old) ** 2).sum(axis=1)).max() <= SETTLED:
+                    fits.append(KMeansFit(run[0], means[size > 0].tolist(), inertia))
+                    del centres[run]
     finally:
         points.unpersist()
-    return {k: min((f for f in fits if f.k == k), key=lambda f: f.inertia) for k in ks}
+    if centres:
+        raise RuntimeError(f"k-means with k = {min(centres)[0]} did not settle in {MAX_STEPS} steps")
+    return {k: min((f for f in fits if f.k == k), key=lambda f: f.inertia) for k in ks if fits}
 
 
 def fit_kmeans(scaled: DataFrame, k: int = 8, restarts: int = 10, seed: int = 42) -> KMeansFit:

@@ -113,3 +113,15 @@ def test_sweep_with_an_allowed_error_stays_within_it(spark, monkeypatch):
     assert set(exact) == {2, 3, 4} and exact != estimated
     assert all(abs(exact[k] - estimated[k]) <= error for k in exact)
     assert max(estimated, key=estimated.get) == 3
+
+
+def test_more_starts_share_the_same_scans(spark):
+    df = scaled_frame(spark, np.random.default_rng(2).normal(size=(300, 2))).cache()
+
+    def jobs():
+        spark.range(1).count()
+        return max(spark.sparkContext.statusTracker().getJobIdsForGroup(None))
+
+    before = jobs()
+    fits = cl.fit_many(df, [3, 4], restarts=8)
+    assert set(fits) == {3, 4} and jobs() - before < 120
