@@ -93,3 +93,13 @@ def test_dates_compare_parsed_when_collapsing_copies(spark):
     )
     out = cleaning.collapse_copies(cleaning.parse_dates(df)).orderBy("row_id").collect()
     assert [(r.row_id, r.copies) for r in out] == [(1, 2), (3, 1)]
+
+
+def test_only_lines_that_may_have_a_copy_are_grouped(spark):
+    # Equal in the telling column only, equal throughout, and alone.
+    rows = [(1, "a", "x"), (2, "a", "y"), (5, "b", None), (4, "b", None), (6, None, "x")] + [(i, f"c{i}", "z") for i in range(10, 3000)]
+    df = spark.createDataFrame(rows, "row_id long, order_id string, city string")
+    marked = cleaning._maybe_repeated(df, ["order_id"])
+    assert {r.row_id for r in marked.where("repeated").collect()} == {1, 2, 4, 5}
+    kept = {r.row_id: r.copies for r in cleaning.collapse_copies(df, told_by=["order_id"]).collect()}
+    assert kept == {1: 1, 2: 1, 4: 2, 6: 1, **dict.fromkeys(range(10, 3000), 1)}
