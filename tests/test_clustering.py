@@ -125,3 +125,20 @@ def test_more_starts_share_the_same_scans(spark):
     before = jobs()
     fits = cl.fit_many(df, [3, 4], restarts=8)
     assert set(fits) == {3, 4} and jobs() - before < 120
+
+
+def test_fits_settle_in_few_scans(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    points = rng.normal(size=(3000, 5))
+    zc = cl.z_names()
+    scaled = spark.createDataFrame([(f"C{i}", *map(float, p)) for i, p in enumerate(points)], ["customer_id", *zc])
+    monkeypatch.setattr(cl, "BORDER_CUSTOMERS", 1500)
+    scans, step = [], cl._step
+    monkeypatch.setattr(cl, "_step", lambda *args: scans.append(1) or step(*args))
+    fit = cl.fit_kmeans(scaled, k=6, restarts=2)
+    assert len(scans) <= 20
+    # The result is a fixed point of plain steps over all customers.
+    centres = np.array(fit.centroids)
+    label = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+    assert np.allclose([points[label == c].mean(axis=0) for c in range(6)], centres, atol=1e-9)
+    assert fit.inertia == pytest.approx(((points - centres[label]) ** 2).sum())
