@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 from orderlens.operators import cleaning, customers
+from orderlens.plans import context
 from orderlens.sources import RAW_ORDER_LINE_SCHEMA
 
 COLS = ["order_id", "order_date", "customer_id", "segment", "region", "state", "category",
@@ -103,3 +104,16 @@ def test_only_lines_that_may_have_a_copy_are_grouped(spark):
     assert {r.row_id for r in marked.where("repeated").collect()} == {1, 2, 4, 5}
     kept = {r.row_id: r.copies for r in cleaning.collapse_copies(df, told_by=["order_id"]).collect()}
     assert kept == {1: 1, 2: 1, 4: 2, 6: 1, **dict.fromkeys(range(10, 3000), 1)}
+
+
+def test_parsing_runs_in_methods_that_the_jvm_compiles(spark, small_dir, monkeypatch):
+    limit, seen, clean = "spark.sql.codegen.hugeMethodLimit", [], cleaning.clean_lines
+
+    def watched(*args, **options):
+        seen.append(spark.conf.get(limit))
+        return clean(*args, **options)
+
+    monkeypatch.setattr(cleaning, "clean_lines", watched)
+    before = spark.conf.get(limit, None)
+    assert context.run_cleaning(spark, small_dir).tx.count() > 0
+    assert seen == ["8000"] and spark.conf.get(limit, None) == before
