@@ -5,7 +5,8 @@ import datetime as dt
 import pytest
 from orderlens.operators import cleaning, customers
 from orderlens.plans import context
-from orderlens.sources import RAW_ORDER_LINE_SCHEMA
+from orderlens.sources import RAW_ORDER_LINE_SCHEMA, cleaned
+from pyspark.sql import DataFrameWriter
 
 COLS = ["order_id", "order_date", "customer_id", "segment", "region", "state", "category",
         "sub_category", "sales", "quantity", "discount", "profit"]
@@ -106,6 +107,24 @@ def test_only_lines_that_may_have_a_copy_are_grouped(spark):
     assert kept == {1: 1, 2: 1, 4: 2, 6: 1, **dict.fromkeys(range(10, 3000), 1)}
 
 
+def test_lines_of_many_years_are_stored_without_sorting_each_task(spark, scratch_dir, monkeypatch):
+    limit, seen, save = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.save
+
+    def watched(self, *args, **options):
+        seen.append(spark.conf.get(limit, None))
+        return save(self, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", watched)
+    before = spark.conf.get(limit, None)
+    years = spark.range(0, 100, 1, 1).selectExpr("id AS row_id", "CAST(1990 + id % 25 AS int) AS order_year")
+    missing = [f for f in cleaned.CLEANED_SCHEMA.fields if f.name not in years.columns]
+    lines = years.selectExpr("*", *[f"CAST(null AS {f.dataType.simpleString()}) AS {f.name}" for f in missing])
+    cleaned.write_cleaned(lines, f"{scratch_dir}/lines")
+    assert seen == [str(cleaned.OPEN_YEARS)] and spark.conf.get(limit, None) == before
+    stored = cleaned.read_cleaned(spark, f"{scratch_dir}/lines").select("row_id", "order_year").collect()
+    assert sorted(map(tuple, stored)) == [(i, 1990 + i % 25) for i in range(100)]
+
+
 def test_parsing_runs_in_methods_that_the_jvm_compiles(spark, small_dir, monkeypatch):
     limit, seen, clean = "spark.sql.codegen.hugeMethodLimit", [], cleaning.clean_lines
 
