@@ -94,6 +94,16 @@ def test_slice_kpis_handle_empty_and_all_selections(spark):
     assert hl[2].top_category is None
 
 
+def test_highlights_need_one_cell_a_day_however_many_orders(spark):
+    tx = tx_frame(spark, [{"sales": 1.0, "customer": f"c{n % 7}", "order": f"o{n}"} for n in range(20)])
+    req = spark.createDataFrame(
+        [(1, None, None, "All", "All", "All")],
+        "request_id long, start_date date, end_date date, region string, category string, segment_name string",
+    )
+    assert [r.sales for r in slices.matched_cells(tx, None, req, parts=()).collect()] == [20]
+    assert slices.matched_cells(tx, None, req).count() == 20
+
+
 def test_high_discount_excludes_exact_threshold(spark):
     tx = tx_frame(spark, [{"discount": 0.5, "margin": 1.0}, {"discount": 0.6, "margin": 3.0}])
     row = slices.high_discount_margin(tx).first()
