@@ -36,7 +36,7 @@ ship_with_tasks(__name__)
 LENGTHS = (512, 1024, 2048, 4096, 8192)
 MODEL_WIDTH = 4096
 BLOCK_ROWS = 50_000
-BLOCK_BYTES = 64 << 20
+BLOCK_BYTES = 16 << 20
 _WORD = re.compile(rb"[^ \t-\r]+")
 
 
@@ -205,7 +205,7 @@ def _fill(pieces: DataFrame, lengths: tuple[int, ...]) -> DataFrame:
                 at[number] += int(sizes[row])
             first += len(filled)
             columns = [pa.array(x, mask=x < 0) for x in (sample, length, place)]
-            yield from pa.Table.from_arrays([*block.columns, *columns], [*block.column_names, "sample", "sample_length", "place"]).combine_chunks().to_batches()
+            yield from pa.Table.from_arrays([*block.columns, *columns], [*block.column_names, "sample", "sample_length", "place"]).to_batches()
 
     schema = ", ".join(f"{name} {kind}" for name, kind in pieces.dtypes)
     return pieces.mapInArrow(run, f"{schema}, sample long, sample_length long, place long")
