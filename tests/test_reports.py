@@ -108,3 +108,15 @@ def test_high_discount_excludes_exact_threshold(spark):
     tx = tx_frame(spark, [{"discount": 0.5, "margin": 1.0}, {"discount": 0.6, "margin": 3.0}])
     row = slices.high_discount_margin(tx).first()
     assert row.lines == 1 and row.avg_profit_margin == 3.0
+
+
+def test_distinct_ids_of_selections_count_once_in_any_range_of_days(spark):
+    days = [None, *(dt.date(2023, 1, 1) + dt.timedelta(n) for n in range(9))]
+    lines = [(days[n * n % 10], "East" if n % 3 else "West", "Tech", f"c{n % 7}", f"o{n % 11}") for n in range(60)]
+    tx = spark.createDataFrame(lines, "order_date date, region string, category string, customer_id string, order_id string")
+    asked = [(i, start, end, region, "All", "All") for i, (start, end, region) in enumerate((s, e, r) for s in days for e in days for r in ("All", "East"))]
+    req = spark.createDataFrame(asked, "request_id long, start_date date, end_date date, region string, category string, segment_name string")
+    found = {r.request_id: (r.order_id, r.customer_id) for r in slices.distinct_ids(tx, None, req, ["order_id", "customer_id"]).collect()}
+    for i, start, end, region, *_ in asked:
+        inside = [x for x in lines if region in ("All", x[1]) and (not start or not end or (x[0] and start <= x[0] <= end))]
+        assert found.get(i, (0, 0)) == (len({x[4] for x in inside}), len({x[3] for x in inside}))
